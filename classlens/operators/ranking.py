@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCHOOL_TIES = [F.col("school_name").asc_nulls_last(), F.col("school_code").asc_nulls_last()]
+
+def _school_ties() -> list[Column]:
+    return [F.col("school_name").asc_nulls_last(), F.col("school_code").asc_nulls_last()]
 
 
 def _order(measure: str) -> list[Column]:
-    return [F.col(measure).desc(), *SCHOOL_TIES]
+    return [F.col(measure).desc(), *_school_ties()]
 
 
 def _reverse(measure: str) -> list[Column]:
