@@ -69,9 +69,12 @@ def clean_feedback(text: Column) -> Column:
 
 
 def feedback_words(text: Column) -> Column:
-    """Array of the non-empty words of ``clean_feedback(text)``, split on runs of whitespace."""
-    parts = F.split(clean_feedback(text), _WHITESPACE_RUN)
-    return F.filter(parts, lambda w: w != F.lit(""))
+    """Array of the words of ``clean_feedback(text)``: its runs of non-whitespace, in order.
+
+    Cleaning leaves only ASCII letters, digits and whitespace, so the words are
+    exactly the runs of ASCII letters and digits.
+    """
+    return F.regexp_extract_all(clean_feedback(text), F.lit("[a-z0-9]+"), 0)
 
 
 # A whole-word occurrence: not preceded or followed by a Unicode letter, digit or underscore.
