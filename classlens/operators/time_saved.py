@@ -1,14 +1,15 @@
 """Minutes saved per lesson: two answer readers, the median split and per-school means.
 
-The median split never sorts a school's answers in one task. Answers are
-first counted per (school, submission time), which collapses forms keyed in
-bulk at one timestamp, and a row is 'before' exactly when
-``2 x rank <= n + 1``, where rank is one plus the number of the school's
-answers stamped strictly earlier and n is the school's count. That is the
-same as comparing with the median time (the midpoint of the two middle values
-for an even count) but needs only counts. The per-school threshold - the
-latest 'before' time - is one row per school and is joined back as a
-broadcast.
+The median split never sorts a school's answers in one task. A row is
+'before' exactly when its time is at or before the school's lower median, the
+ceil(n/2)-th smallest time among its n answers (for an even count this is the
+same as comparing with the midpoint of the two middle times). That order
+statistic is found in two steps of counts: running counts per (school, day)
+locate the day holding it and its offset within that day, then running counts
+over that day's distinct times locate the time itself. Forms keyed in bulk at
+one timestamp collapse into one count, and only one day of one school's
+distinct times is ever ordered in one task. The resulting threshold is one row
+per school and is joined back as a broadcast.
 """
 
 from __future__ import annotations
@@ -42,23 +43,36 @@ def minutes_strict(rows: DataFrame) -> DataFrame:
 
 
 def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:
-    """Per ``key``, the latest time at or before its median time (one row per key).
-
-    Works on counts per (key, time): the running count of earlier rows gives
-    each time's rank without sorting individual rows.
-    """
-    slots = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(
-        F.count(F.lit(1)).alias("_c")
+    """Per ``key``, its lower median time: the ceil(n/2)-th smallest ``ts`` of its n rows (one row per key)."""
+    timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, ts, F.to_date(ts).alias("_day"))
+    days = timed.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_c"))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    days = days.select(
+        key,
+        "_day",
+        "_c",
+        F.coalesce(F.sum("_c").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
+    )
+    target = (F.col("_n") + 1).cast("bigint") / 2
+    median_day = days.where(
+        (F.col("_before") < F.floor(target)) & (F.col("_before") + F.col("_c") >= F.floor(target))
+    ).select(key, "_day", (F.floor(target) - F.col("_before")).alias("_offset"))
+    slots = (
+        timed.join(F.broadcast(median_day), [key, "_day"], "inner")
+        .groupBy(key, ts, "_offset")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
     by_time = Window.partitionBy(key).orderBy(ts)
     ranked = slots.select(
         key,
         ts,
-        (F.sum("_c").over(by_time.rowsBetween(Window.unboundedPreceding, -1))).alias("_earlier"),
-        F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
+        "_offset",
+        F.coalesce(F.sum("_c").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_c").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
     )
-    before = ranked.where(2 * (F.coalesce(F.col("_earlier"), F.lit(0)) + 1) <= F.col("_n") + 1)
-    return before.groupBy(key).agg(F.max(ts).alias("median_cut"))
+    found = ranked.where((F.col("_before") < F.col("_offset")) & (F.col("_upto") >= F.col("_offset")))
+    return found.select(key, F.col(ts).alias("median_cut"))
 
 
 def median_split(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:

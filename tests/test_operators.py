@@ -222,3 +222,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = usage.school_usage_all_time(sessions).collect()
     b = usage.school_usage_all_time(sessions.repartition(13, "teacher_id")).collect()
     assert a == b
+
+
+def test_median_split_matches_brute_force_on_random_schools(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    base = D(2024, 9, 1)
+    rows, answer_id = [], 0
+    for school in range(60):
+        pool = [base + dt.timedelta(days=rng.randint(0, 5), hours=rng.choice([0, 0, 9, 13])) for _ in range(4)]
+        for _ in range(rng.randint(1, 12)):
+            answer_id += 1
+            rows.append((answer_id, f"S{school}", rng.choice(pool), 10))
+    df = spark.createDataFrame(rows, "answer_id bigint, school_name string, survey_ts timestamp_ntz, time_minutes bigint")
+    got = {r["answer_id"]: r["tag"] for r in time_saved.median_split(df).collect()}
+    by_school: dict[str, list] = {}
+    for a, s, t, _ in rows:
+        by_school.setdefault(s, []).append((a, t))
+    want = {}
+    for items in by_school.values():
+        median = statistics.median((t - base).total_seconds() for _, t in items)
+        for a, t in items:
+            want[a] = "before" if (t - base).total_seconds() <= median else "after"
+    assert got == want
