@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from classlens.functions.dates import DateLike
 from classlens.functions.lookups import ZONES
-from classlens.operators import filters, geo, ranking, usage
+from classlens.operators import filters, geo, quality, ranking, usage
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, USAGE_END, USAGE_START
 
@@ -168,3 +168,18 @@ def label_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every school with the name of its zone."""
     schools = inputs.schools(spark, tables_dir).select("school_code", "school_name", "zone_code")
     return geo.label_zones(schools)
+
+
+def school_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes whose sessions carry several names, one row per name."""
+    return quality.school_name_variants(inputs.sessions(spark, tables_dir), inputs.schools(spark, tables_dir))
+
+
+def unlocated_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """School names on sessions that the map cannot place."""
+    return quality.unlocated_schools(inputs.sessions(spark, tables_dir), inputs.locations(spark, tables_dir))
+
+
+def redelivered_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session ids delivered in more than one row."""
+    return quality.redelivered_sessions(inputs.sessions(spark, tables_dir))

@@ -231,3 +231,36 @@ FROM ({USAGE_PER_SCHOOL_ALL_TIME})
 
 # Every delivered row, as loaded.
 ALL_SESSIONS = "SELECT * FROM analysis_sessions"
+
+# Codes whose sessions carry two or more names, one row per (code, name).
+SCHOOL_NAME_VARIANTS = """
+WITH per_name AS (
+  SELECT school_code, school_name, CAST(count(session_id) AS BIGINT) AS sessions
+  FROM analysis_sessions WHERE school_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT p.school_code, p.school_name, p.sessions,
+       CASE WHEN s.school_name IS NOT NULL THEN p.school_name = s.school_name END AS is_current
+FROM per_name p LEFT JOIN schools s ON p.school_code = s.school_code
+WHERE p.school_code IN (SELECT school_code FROM per_name GROUP BY school_code HAVING count(*) >= 2)
+"""
+
+# School names on sessions without a usable location, with the reason.
+UNLOCATED_SCHOOLS = f"""
+SELECT * FROM (
+  SELECT u.school_name, CAST(count(DISTINCT u.school_code) AS BIGINT) AS school_codes,
+         CAST(count(u.session_id) AS BIGINT) AS sessions,
+         CASE WHEN u.school_name IS NULL THEN 'no name'
+              WHEN NOT EXISTS (SELECT 1 FROM school_locations l WHERE l.school_name = u.school_name) THEN 'no location'
+              WHEN NOT EXISTS (SELECT 1 FROM ({_USABLE}) l WHERE l.school_name = u.school_name)
+                THEN 'unusable coordinates' END AS reason
+  FROM analysis_sessions u GROUP BY u.school_name
+) WHERE reason IS NOT NULL
+"""
+
+# Session ids delivered in more than one row.
+REDELIVERED_SESSIONS = """
+SELECT session_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT loaded_at) AS BIGINT) AS load_times,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM analysis_sessions WHERE session_id IS NOT NULL
+GROUP BY session_id HAVING count(*) > 1
+"""

@@ -105,6 +105,22 @@ CASES = {
         "school_code string, school_name string, zone_code string, latitude double, longitude double",
     ),
     "chat_usage_feed": (loads.chat_usage_feed, us.USAGE_RECORDS, "rank bigint, record string"),
+    "school_name_variants": (
+        usage_reports.school_name_variants,
+        us.SCHOOL_NAME_VARIANTS,
+        "school_code string, school_name string, sessions bigint, is_current boolean",
+    ),
+    "unlocated_schools": (
+        usage_reports.unlocated_schools,
+        us.UNLOCATED_SCHOOLS,
+        "school_name string, school_codes bigint, sessions bigint, reason string",
+    ),
+    "redelivered_sessions": (
+        usage_reports.redelivered_sessions,
+        us.REDELIVERED_SESSIONS,
+        "session_id string, deliveries bigint, load_times bigint, first_loaded_at timestamp_ntz, "
+        "last_loaded_at timestamp_ntz",
+    ),
     "ingest_survey_answers": (loads.ingest_survey_answers, sv.ALL_ANSWERS, ANSWER_COLS),
     "survey_time_bounds": (
         survey_reports.survey_time_bounds,
