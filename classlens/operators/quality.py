@@ -73,6 +73,7 @@ def redelivered_sessions(sessions: DataFrame) -> DataFrame:
     """Session ids delivered in more than one row, with how many rows and load times.
 
     Exact copies share a load time; re-deliveries repeat a row with a later one.
+    The result grows with the log, so it is left unsorted.
     """
     return (
         sessions.where(F.col("session_id").isNotNull())
@@ -84,5 +85,4 @@ def redelivered_sessions(sessions: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_loaded_at"),
         )
         .where(F.col("deliveries") > 1)
-        .orderBy(F.col("deliveries").desc(), "session_id")
     )

@@ -163,13 +163,12 @@ def new_teachers_by_month(sessions: DataFrame) -> DataFrame:
 
 
 def multi_school_teachers(sessions: DataFrame) -> DataFrame:
-    """Teachers whose sessions carry at least two distinct school codes."""
+    """Teachers whose sessions carry at least two distinct school codes (unsorted; grows with the teacher base)."""
     return (
         sessions.where(F.col("teacher_id").isNotNull())
         .groupBy("teacher_id")
         .agg(F.count_distinct("school_code").alias("n_schools"), F.count("session_id").alias("sessions"))
         .where(F.col("n_schools") >= 2)
-        .orderBy(F.col("n_schools").desc(), "teacher_id")
     )
 
 
