@@ -11,6 +11,15 @@ from __future__ import annotations
 # Zone names by zone code, as the school dimension codes them.
 ZONES: dict[str, str] = {"1": "East", "2": "West", "3": "North", "4": "South"}
 
+
+def zone_code(zone: str | None) -> str | None:
+    """The zone code for a zone given by code or by name ('East' gives '1'); other values pass through."""
+    if zone is None:
+        return None
+    by_name = {name.lower(): code for code, name in ZONES.items()}
+    return by_name.get(zone.strip().lower(), zone)
+
+
 # Subject taught (survey Q1, exact text) to subject group of the confidence matrix.
 SUBJECT_GROUPS: dict[str, str] = {
     "English": "Lang",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classlens.functions.dates import DateLike, as_date, midnight, within_days
+from classlens.functions.lookups import zone_code
 
 
 def filter_session_dates(sessions: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
@@ -32,8 +33,9 @@ def filter_session_scope(
 
     Comparison is exact (case and spaces matter) and null never matches. An
     empty or absent cluster or type applies no filter; the zone always does.
+    The zone may be given by code or by name ('East').
     """
-    out = sessions.where(F.col("zone_code") == F.lit(zone))
+    out = sessions.where(F.col("zone_code") == F.lit(zone_code(zone)))
     if cluster:
         out = out.where(F.col("cluster_code") == F.lit(cluster))
     if school_type:
@@ -72,11 +74,12 @@ def filter_survey_scope(
 ) -> DataFrame:
     """Answers already joined to their school, limited to one zone and a list of questions.
 
-    Both filters are optional. A null zone never matches a given zone.
+    Both filters are optional. A null zone never matches a given zone. The
+    zone may be given by code or by name ('East').
     """
     out = answers_with_schools
     if zone:
-        out = out.where(F.col("zone_code") == F.lit(zone))
+        out = out.where(F.col("zone_code") == F.lit(zone_code(zone)))
     return filter_questions(out, question_ids)
 
 

@@ -22,6 +22,7 @@ from classlens.functions.lookups import (
     GROUP_COLUMNS,
     SUBJECT_GROUPS,
     SUBJECT_QUESTION,
+    zone_code,
 )
 from classlens.functions.mapping import lookup
 from classlens.functions.numbers import rating_value
@@ -43,7 +44,7 @@ def scope_answers(
 ) -> DataFrame:
     """Answers of known schools, optionally one zone and a question list, with school names."""
     # Filter the school side first so the broadcast only carries the zone's schools.
-    dim = schools.where(F.col("zone_code") == F.lit(zone)) if zone else schools
+    dim = schools.where(F.col("zone_code") == F.lit(zone_code(zone))) if zone else schools
     joined = with_schools(filter_questions(answers, question_ids), dim)
     return filter_survey_scope(joined, zone, None).select(*SEARCH_COLUMNS)
 

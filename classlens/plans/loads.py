@@ -10,10 +10,8 @@ root named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
-from classlens.operators import geo, usage
+from classlens.operators import feeds, geo, usage
 from classlens.plans import inputs
 from classlens.session import work_path
 from classlens.sources import schemas, sinks, table_store
@@ -47,22 +45,9 @@ def load_school_reference(spark: SparkSession, tables_dir: str, table: str | Non
     return table_store.read_table(spark, target)
 
 
-def usage_records(sessions: DataFrame) -> DataFrame:
-    """All-time usage per school as (rank, record) rows, one JSON object per school, busiest first.
-
-    Null values appear as JSON null, never as missing keys.
-    """
-    per_school = usage.school_usage_all_time(sessions)
-    rank = F.row_number().over(Window.orderBy(*usage.usage_order())).cast("bigint")
-    record = F.to_json(
-        F.struct("school_name", "school_code", "total_usage", "unique_users"), {"ignoreNullFields": "false"}
-    )
-    return per_school.select(rank.alias("rank"), record.alias("record")).orderBy("rank")
-
-
 def chat_usage_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The chat assistant's data feed: writes JSON lines in rank order and returns (rank, record)."""
-    records = usage_records(inputs.sessions(spark, tables_dir))
+    records = feeds.usage_json_records(usage.school_usage_all_time(inputs.sessions(spark, tables_dir)))
     target = folder or work_path(spark, "chat_usage_feed")
     sinks.write_json_lines(records, target)
     return records

@@ -247,3 +247,20 @@ def test_median_split_matches_brute_force_on_random_schools(spark):
         for a, t in items:
             want[a] = "before" if (t - base).total_seconds() <= median else "after"
     assert got == want
+
+
+def test_zone_filters_accept_names(spark):
+    df = sessions_df(spark, [("a", "t", D(2024, 9, 2), "1", "A", "1"), ("b", "t", D(2024, 9, 2), "2", "B", "2")])
+    assert [r[0] for r in filters.filter_session_scope(df, "East").select("session_id").collect()] == ["a"]
+    assert [r[0] for r in filters.filter_session_scope(df, "2").select("session_id").collect()] == ["b"]
+
+
+def test_usage_feed_as_one_array(spark):
+    import json
+
+    from classlens.operators import feeds
+
+    u = usage_rows(spark, [("A", "1", 3, 1), (None, "2", 9, 2), ("C", "3", 3, 1)])
+    records = json.loads(feeds.usage_json_records(u, as_array=True).first()["records"])
+    assert [r["school_code"] for r in records] == ["2", "1", "3"]
+    assert records[0] == {"school_name": None, "school_code": "2", "total_usage": 9, "unique_users": 2}
