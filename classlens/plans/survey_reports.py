@@ -22,6 +22,7 @@ from classlens.functions.lookups import (
 from classlens.operators import feedback, filters, survey, time_saved
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
+from classlens.session import checkpointed
 
 PAIR_QUESTIONS = [SUBJECT_QUESTION, CONFIDENCE_QUESTION]
 
@@ -201,11 +202,14 @@ def survey_feedback_report(
     Sections: ``confidence`` (school, subject group, mean rating),
     ``time_saved`` (school, mean minutes), ``top_word`` (rank, word, count)
     and ``excerpt`` (word, position, highlighted answer). One search over the
-    questions the page reads feeds every section.
+    questions the page reads is written once to the shared checkpoint folder
+    and feeds every section, so the answers table is scanned once.
     """
-    search = survey_search(
-        spark, tables_dir, zone, start, end,
-        question_ids=[SUBJECT_QUESTION, TIME_SAVED_QUESTION, CONFIDENCE_QUESTION, CHALLENGES_QUESTION],
+    search = checkpointed(
+        survey_search(
+            spark, tables_dir, zone, start, end,
+            question_ids=[SUBJECT_QUESTION, TIME_SAVED_QUESTION, CONFIDENCE_QUESTION, CHALLENGES_QUESTION],
+        )
     )
     matrix = survey.confidence_matrix(search)
     groups = [c for c in matrix.columns if c != "school"]

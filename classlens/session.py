@@ -25,6 +25,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "classlens", *parts, uuid.uuid4().hex])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, with its lineage cut.
+
+    Use it when several branches of one job read the same expensive result:
+    they then read the written copy instead of recomputing it, and a lost
+    executor costs a re-read rather than a re-run.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession) + "/classlens/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
