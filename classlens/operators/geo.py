@@ -1,14 +1,14 @@
 """Usage tiers, coordinates and the school map.
 
 Coordinates come from a location table keyed by exact school name, joined as
-a size-checked broadcast. Means are scalar subqueries (one value computed
-once and handed to every task), so tiering never moves usage rows into one
-partition.
+a size-checked broadcast. Tiering takes per-school usage rows, which the
+school dimension bounds; the mean is a window over those rows, so the session
+log is read once and never re-aggregated for the mean.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classlens.functions.lookups import HIGH_CUTOFF, MEDIUM_CUTOFF, TIER_STYLE, ZONES
@@ -25,8 +25,7 @@ def tier_of(usage: Column, mean: Column, high: float = HIGH_CUTOFF, medium: floa
 
 def usage_tiers(usage: DataFrame, high: float = HIGH_CUTOFF, medium: float = MEDIUM_CUTOFF) -> DataFrame:
     """Adds mean_usage (over all rows) and each row's tier against it."""
-    mean = usage.select(F.avg("total_usage")).scalar()
-    out = usage.withColumn("mean_usage", mean)
+    out = usage.withColumn("mean_usage", F.avg("total_usage").over(Window.partitionBy()))
     return out.withColumn("tier", tier_of(F.col("total_usage"), F.col("mean_usage"), high, medium))
 
 
@@ -75,12 +74,8 @@ def usage_map_points(usage: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def zone_tiers(usage: DataFrame, high: float = HIGH_CUTOFF, medium: float = MEDIUM_CUTOFF) -> DataFrame:
-    """Tiers for per-school rows of several zones, each against its own zone's mean.
-
-    The per-zone means form a table of at most one row per zone code, joined as a broadcast.
-    """
-    means = usage.groupBy("zone_code").agg(F.avg("total_usage").alias("mean_usage"))
-    out = usage.join(F.broadcast(means), "zone_code", "inner")
+    """Tiers for per-school rows of several zones, each against its own zone's mean."""
+    out = usage.withColumn("mean_usage", F.avg("total_usage").over(Window.partitionBy("zone_code")))
     return out.withColumn("tier", tier_of(F.col("total_usage"), F.col("mean_usage"), high, medium))
 
 

@@ -2,9 +2,10 @@
 
 All functions take per-school aggregates (one row per school name and code),
 whose size is bounded by the school dimension and does not grow with the
-session log. Full rankings use an unpartitioned window over those rows;
-top-k lists plan as a distributed top-k (``TakeOrderedAndProject``) and never
-rank more than they return. Never pass raw sessions here.
+session log. Full rankings and bottom-k lists use one unpartitioned window
+over those rows, which also yields the row count, so the log behind them is
+aggregated once. Top-k lists plan as a distributed top-k
+(``TakeOrderedAndProject``). Never pass raw sessions here.
 """
 
 from __future__ import annotations
@@ -21,10 +22,6 @@ def _order(measure: str) -> list[Column]:
     return [F.col(measure).desc(), *_school_ties()]
 
 
-def _reverse(measure: str) -> list[Column]:
-    return [F.col(measure).asc(), F.col("school_name").desc_nulls_first(), F.col("school_code").desc_nulls_first()]
-
-
 def rank_by(usage: DataFrame, measure: str, name: str = "rank") -> DataFrame:
     """Adds the 1-based position by ``measure`` descending; ties by name then code, nulls last.
 
@@ -41,15 +38,13 @@ def top_by(usage: DataFrame, measure: str, k: int = 3) -> DataFrame:
 
 
 def bottom_by(usage: DataFrame, measure: str, k: int = 3) -> DataFrame:
-    """The last k rows of ``rank_by(usage, measure)`` with their overall ranks, in rank order.
-
-    The overall rank of the i-th row from the end is N - i + 1, where N is the
-    row count, so only k rows are ever sorted.
-    """
-    tail = usage.orderBy(*_reverse(measure)).limit(k)
-    from_end = F.row_number().over(Window.orderBy(*_reverse(measure)))
-    n = usage.select(F.count(F.lit(1))).scalar()
-    return tail.withColumn("rank", (n - from_end + 1).cast("bigint")).orderBy("rank")
+    """The last k rows of ``rank_by(usage, measure)`` with their overall ranks, in rank order."""
+    ranked = usage.select(
+        "*",
+        F.row_number().over(Window.orderBy(*_order(measure))).cast("bigint").alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+    )
+    return ranked.where(F.col("rank") > F.col("_n") - k).drop("_n").orderBy("rank")
 
 
 def usage_ranking(usage: DataFrame) -> DataFrame:

@@ -168,15 +168,19 @@ def confidence_matrix(search: DataFrame, n_schools: int = 15) -> DataFrame:
     name after cleaning, so only schools with at least one valid pair count.
     """
     totals = rated_pair_totals(search)
-    chosen = first_n_schools(totals, n_schools)
-    means = chosen.select(
+    means = totals.select(
         F.col("school_name").alias("school"),
         "subject_group",
         (F.col("confidence_sum") / F.col("pairs")).alias("mean"),
     )
     groups = [g for g, _ in GROUP_COLUMNS]
     wide = means.groupBy("school").pivot("subject_group", groups).agg(F.first("mean"))
-    return wide.select("school", *[F.col(f"`{g}`").alias(c) for g, c in GROUP_COLUMNS]).orderBy("school")
+    # One row per school with a valid pair; a school's row depends on its own pairs only.
+    return (
+        wide.select("school", *[F.col(f"`{g}`").alias(c) for g, c in GROUP_COLUMNS])
+        .orderBy("school")
+        .limit(n_schools)
+    )
 
 
 def orphan_survey_answers(answers: DataFrame, schools: DataFrame) -> DataFrame:

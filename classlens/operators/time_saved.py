@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from classlens.functions.lookups import TIME_SAVED_QUESTION
 from classlens.functions.numbers import minutes_any, minutes_stated
-from classlens.operators.survey import first_names, with_schools
+from classlens.operators.survey import with_schools
 
 
 def time_saved_answers(search: DataFrame, question: str = TIME_SAVED_QUESTION) -> DataFrame:
@@ -44,8 +44,13 @@ def minutes_strict(rows: DataFrame) -> DataFrame:
 
 def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:
     """Per ``key``, its lower median time: the ceil(n/2)-th smallest ``ts`` of its n rows (one row per key)."""
-    timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, ts, F.to_date(ts).alias("_day"))
-    days = timed.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_c"))
+    slots = (
+        rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(key, ts)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_day", F.to_date(ts))
+    )
+    days = slots.groupBy(key, "_day").agg(F.sum("_c").alias("_c"))
     by_day = Window.partitionBy(key).orderBy("_day")
     days = days.select(
         key,
@@ -54,17 +59,13 @@ def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "surv
         F.coalesce(F.sum("_c").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
     )
-    target = (F.col("_n") + 1).cast("bigint") / 2
-    median_day = days.where(
-        (F.col("_before") < F.floor(target)) & (F.col("_before") + F.col("_c") >= F.floor(target))
-    ).select(key, "_day", (F.floor(target) - F.col("_before")).alias("_offset"))
-    slots = (
-        timed.join(F.broadcast(median_day), [key, "_day"], "inner")
-        .groupBy(key, ts, "_offset")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    target = F.floor((F.col("_n") + 1) / 2)
+    median_day = days.where((F.col("_before") < target) & (F.col("_before") + F.col("_c") >= target)).select(
+        key, "_day", (target - F.col("_before")).alias("_offset")
     )
+    day_slots = slots.join(F.broadcast(median_day), [key, "_day"], "inner")
     by_time = Window.partitionBy(key).orderBy(ts)
-    ranked = slots.select(
+    ranked = day_slots.select(
         key,
         ts,
         "_offset",
@@ -100,14 +101,16 @@ def before_after_minutes(strict_rows: DataFrame) -> DataFrame:
 def avg_time_saved(lenient_rows: DataFrame, n_schools: int = 15) -> DataFrame:
     """Mean leniently read minutes per school name for the first ``n_schools`` names.
 
-    Unreadable answers count as 0. Names are chosen in code-point order before
-    averaging, so only those schools' rows are aggregated.
+    Unreadable answers count as 0. A school's mean depends on its own rows
+    only, so all schools are averaged in one pass and the first names in
+    code-point order are then taken as a top-n.
     """
-    chosen = lenient_rows.join(F.broadcast(first_names(lenient_rows, n_schools)), "school_name", "left_semi")
     return (
-        chosen.groupBy(F.col("school_name").alias("school"))
+        lenient_rows.where(F.col("school_name").isNotNull())
+        .groupBy(F.col("school_name").alias("school"))
         .agg(F.avg("time_saved_minutes").alias("average_time_saved_minutes"))
         .orderBy("school")
+        .limit(n_schools)
     )
 
 

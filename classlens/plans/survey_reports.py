@@ -86,8 +86,15 @@ def group_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_n_schools(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
-    """Rated, grouped pairs of the first n school names."""
-    return survey.first_n_schools(group_subjects(spark, tables_dir), n)
+    """Rated, grouped pairs of the first n school names.
+
+    The names come from pair totals computed without building pairs, and only
+    those schools' answers enter the pair join.
+    """
+    search = survey_search(spark, tables_dir, question_ids=PAIR_QUESTIONS)
+    names = F.broadcast(survey.first_names(survey.rated_pair_totals(search), n))
+    chosen = search.join(names, "school_name", "left_semi")
+    return survey.group_subjects(survey.numeric_answers(survey.pair_answers(chosen)))
 
 
 def confidence_matrix(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 def test_report_sections_match_standalone_reports(spark, dataset):
     tables = data_dir(dataset)
     report = sr.survey_feedback_report(spark, tables).collect()
+
     def section(name):
         return [r for r in report if r["section"] == name]
 
