@@ -7,7 +7,6 @@ import io
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from classlens.operators import feedback, usage
 from classlens.plans import inputs, loads, survey_reports, usage_reports
