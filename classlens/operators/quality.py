@@ -2,8 +2,9 @@
 
 Usage is grouped by exact school name and code, so a code whose sessions carry
 several spellings of its name shows up as several schools; the map finds
-coordinates by exact name, so drifted names vanish from it; and re-delivered
-session rows count again in usage. These reports make each of those visible.
+coordinates by exact name, so drifted names vanish from it; re-delivered
+session rows count again in usage; late rows change past days; and forms
+submitted twice weigh twice in survey means. These reports make each visible.
 """
 
 from __future__ import annotations
@@ -86,3 +87,57 @@ def redelivered_sessions(sessions: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
+
+
+def late_arrivals(sessions: DataFrame) -> DataFrame:
+    """How late session rows reach the log, per calendar month of loaded_at.
+
+    The delay of a row is the number of calendar days from its ts to its
+    loaded_at: on_time within one day, late two to thirty days, very_late
+    beyond that (which includes reset clocks), no_ts when ts is null.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.to_date("ts"))
+    month = F.trunc(F.to_date("loaded_at"), "month")
+
+    def rows_where(cond, name):
+        return F.count(F.when(cond, F.lit(1))).alias(name)
+
+    return (
+        sessions.where(F.col("loaded_at").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            rows_where(delay <= 1, "on_time"),
+            rows_where((delay > 1) & (delay <= 30), "late"),
+            rows_where(delay > 30, "very_late"),
+            rows_where(F.col("ts").isNull(), "no_ts"),
+        )
+        .orderBy("month")
+    )
+
+
+def duplicate_survey_forms(answers: DataFrame) -> DataFrame:
+    """Forms submitted more than once: same school, time and answers under different form ids.
+
+    Each form (response_id) is reduced to a signature, the sorted list of its
+    (question_id, answer) pairs; forms are duplicates when school code,
+    submission time and signature are equal. One row per group of two or more
+    forms with their count and smallest and largest form id. A form's list is
+    bounded by its number of questions, so no group of rows is ever collected
+    beyond one form.
+    """
+    forms = answers.groupBy("response_id").agg(
+        F.max("school_code").alias("school_code"),
+        F.max("survey_ts").alias("survey_ts"),
+        F.sort_array(F.collect_list(F.struct("question_id", "answer"))).alias("_signature"),
+    )
+    return (
+        forms.groupBy("school_code", "survey_ts", "_signature")
+        .agg(
+            F.count(F.lit(1)).alias("forms"),
+            F.min("response_id").alias("first_response_id"),
+            F.max("response_id").alias("last_response_id"),
+        )
+        .where(F.col("forms") > 1)
+        .drop("_signature")
+    )

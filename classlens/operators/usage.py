@@ -186,3 +186,38 @@ def session_preview(sessions: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` sessions by delivery time, then ``ts`` and session id."""
     order = [F.col("loaded_at").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("session_id").asc_nulls_last()]
     return preview(sessions, n, order)
+
+
+# Bands of sessions per teacher, as (label, lowest, highest); None is open-ended.
+ACTIVITY_BANDS: list[tuple[str, int, int | None]] = [
+    ("0", 0, 0),
+    ("1", 1, 1),
+    ("2-5", 2, 5),
+    ("6-20", 6, 20),
+    ("21+", 21, None),
+]
+
+
+def teacher_activity_bands(sessions: DataFrame, bands: list[tuple[str, int, int | None]] = ACTIVITY_BANDS) -> DataFrame:
+    """How much teachers use the product: teachers and sessions per zone and band of sessions per teacher.
+
+    A teacher's sessions are counted per zone over the whole log (rows with a
+    session id, repeats included); teachers whose rows all lack a session id
+    fall in band '0'. Each teacher is one row per zone before banding, so the
+    final grouping is over at most zones x bands keys.
+    """
+    per_teacher = (
+        sessions.where(F.col("teacher_id").isNotNull())
+        .groupBy("zone_code", "teacher_id")
+        .agg(F.count("session_id").alias("_sessions"))
+    )
+    label = None
+    for name, low, high in reversed(bands):
+        cond = F.col("_sessions") >= low if high is None else F.col("_sessions").between(low, high)
+        label = F.when(cond, F.lit(name)) if label is None else F.when(cond, F.lit(name)).otherwise(label)
+    order = F.create_map(*[x for i, (name, _, _) in enumerate(bands) for x in (F.lit(name), F.lit(i))])
+    return (
+        per_teacher.groupBy("zone_code", label.alias("band"))
+        .agg(F.count(F.lit(1)).alias("teachers"), F.sum("_sessions").cast("bigint").alias("sessions"))
+        .orderBy(F.col("zone_code").asc_nulls_last(), order[F.col("band")])
+    )

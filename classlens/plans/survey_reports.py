@@ -19,7 +19,7 @@ from classlens.functions.lookups import (
     SUBJECT_QUESTION,
     TIME_SAVED_QUESTION,
 )
-from classlens.operators import feedback, filters, survey, time_saved
+from classlens.operators import feedback, filters, quality, survey, time_saved
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
 from classlens.session import checkpointed
@@ -245,3 +245,8 @@ def survey_feedback_report(
         .unionByName(excerpts, allowMissingColumns=True)
         .select("section", "school", "item", "value", "position", "answer_id", "text")
     )
+
+
+def duplicate_survey_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms submitted more than once with the same school, time and answers."""
+    return quality.duplicate_survey_forms(inputs.answers(spark, tables_dir))

@@ -268,3 +268,15 @@ GROUP BY zone_code, word
 
 # Every delivered answer row, as loaded.
 ALL_ANSWERS = "SELECT * FROM survey_answers"
+
+# Forms submitted more than once with equal school, time and answers.
+DUPLICATE_FORMS = """
+WITH forms AS (
+  SELECT response_id, max(school_code) AS school_code, max(survey_ts) AS survey_ts,
+         list_sort(list(struct_pack(q := question_id, a := answer))) AS signature
+  FROM survey_answers GROUP BY response_id
+)
+SELECT school_code, survey_ts, CAST(count(*) AS BIGINT) AS forms,
+       min(response_id) AS first_response_id, max(response_id) AS last_response_id
+FROM forms GROUP BY school_code, survey_ts, signature HAVING count(*) > 1
+"""

@@ -183,3 +183,13 @@ def unlocated_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session ids delivered in more than one row."""
     return quality.redelivered_sessions(inputs.sessions(spark, tables_dir))
+
+
+def teacher_activity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teachers and sessions per zone and band of sessions per teacher."""
+    return usage.teacher_activity_bands(inputs.sessions(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late session rows reach the log, per month of arrival."""
+    return quality.late_arrivals(inputs.sessions(spark, tables_dir))

@@ -264,3 +264,26 @@ SELECT session_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT l
 FROM analysis_sessions WHERE session_id IS NOT NULL
 GROUP BY session_id HAVING count(*) > 1
 """
+
+# Teachers and sessions per zone and band of sessions per teacher.
+TEACHER_ACTIVITY_BANDS = """
+SELECT zone_code,
+       CASE WHEN s = 0 THEN '0' WHEN s = 1 THEN '1' WHEN s <= 5 THEN '2-5' WHEN s <= 20 THEN '6-20' ELSE '21+' END
+         AS band,
+       CAST(count(*) AS BIGINT) AS teachers, CAST(sum(s) AS BIGINT) AS sessions
+FROM (SELECT zone_code, teacher_id, count(session_id) AS s FROM analysis_sessions
+      WHERE teacher_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+# Rows per month of arrival by delay between ts and loaded_at.
+LATE_ARRIVALS = """
+SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE d <= 1) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE d > 1 AND d <= 30) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE d > 30) AS BIGINT) AS very_late,
+       CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS no_ts
+FROM (SELECT *, date_diff('day', CAST(ts AS DATE), CAST(loaded_at AS DATE)) AS d FROM analysis_sessions
+      WHERE loaded_at IS NOT NULL)
+GROUP BY 1
+"""

@@ -121,6 +121,21 @@ CASES = {
         "session_id string, deliveries bigint, load_times bigint, first_loaded_at timestamp_ntz, "
         "last_loaded_at timestamp_ntz",
     ),
+    "teacher_activity_bands": (
+        usage_reports.teacher_activity_bands,
+        us.TEACHER_ACTIVITY_BANDS,
+        "zone_code string, band string, teachers bigint, sessions bigint",
+    ),
+    "late_arrivals": (
+        usage_reports.late_arrivals,
+        us.LATE_ARRIVALS,
+        "month date, rows bigint, on_time bigint, late bigint, very_late bigint, no_ts bigint",
+    ),
+    "duplicate_survey_forms": (
+        survey_reports.duplicate_survey_forms,
+        sv.DUPLICATE_FORMS,
+        "school_code string, survey_ts timestamp_ntz, forms bigint, first_response_id bigint, last_response_id bigint",
+    ),
     "ingest_survey_answers": (loads.ingest_survey_answers, sv.ALL_ANSWERS, ANSWER_COLS),
     "survey_time_bounds": (
         survey_reports.survey_time_bounds,
