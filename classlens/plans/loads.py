@@ -19,18 +19,26 @@ from classlens.sources.loader import load_answers, load_sessions
 
 
 def ingest_analysis_sessions(spark: SparkSession, tables_dir: str, table: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Every delivered session row, typed and unchanged, as the sessions table."""
+    """Every delivered session row, typed and unchanged, as the sessions table.
+
+    Rows are sorted by ts within each write task (no shuffle), so each Parquet
+    row group covers a narrow time range and date filters skip most of them.
+    """
     source = load_sessions(spark, inputs.table_path(tables_dir, "analysis_sessions"), fmt=fmt)
     target = table or work_path(spark, "sessions")
-    table_store.write_table(source, target)
+    table_store.write_table(source.sortWithinPartitions("ts"), target)
     return table_store.read_table(spark, target, schemas.SESSIONS)
 
 
 def ingest_survey_answers(spark: SparkSession, tables_dir: str, table: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Every delivered answer row, typed and unchanged, as the answers table."""
+    """Every delivered answer row, typed and unchanged, as the answers table.
+
+    Rows are sorted by survey_ts within each write task (no shuffle), so date
+    filters skip most row groups.
+    """
     source = load_answers(spark, inputs.table_path(tables_dir, "survey_answers"), fmt=fmt)
     target = table or work_path(spark, "survey_answers")
-    table_store.write_table(source, target)
+    table_store.write_table(source.sortWithinPartitions("survey_ts"), target)
     return table_store.read_table(spark, target, schemas.ANSWERS)
 
 
