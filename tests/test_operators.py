@@ -264,3 +264,27 @@ def test_usage_feed_as_one_array(spark):
     records = json.loads(feeds.usage_json_records(u, as_array=True).first()["records"])
     assert [r["school_code"] for r in records] == ["2", "1", "3"]
     assert records[0] == {"school_name": None, "school_code": "2", "total_usage": 9, "unique_users": 2}
+
+
+def test_pair_totals_match_materialised_pairs_on_random_forms(spark):
+    import random
+
+    rng = random.Random(11)
+    subjects = ["English", "Art", "ICT", "History", "art", None, "Mathematics"]
+    ratings = ["1", "2", "3", "4", "5", "4.5", "n/a", None, "0", "6"]
+    times = [D(2024, 10, d, h) for d in (1, 2) for h in (0, 9)]
+    rows, answer_id = [], 0
+    for school in ("A", "B", "C", "D"):
+        for _ in range(rng.randint(3, 25)):
+            answer_id += 1
+            question = rng.choice(["Q1", "Q7"])
+            value = rng.choice(subjects if question == "Q1" else ratings)
+            rows.append((answer_id, school, rng.choice(times), question, value))
+    s = _answers(spark, rows)
+    pairs = survey.group_subjects(survey.numeric_answers(survey.pair_answers(s)))
+    want = {
+        (r[0], r[1]): (r[2], r[3])
+        for r in pairs.groupBy("school_name", "subject_group").agg(F.count("*"), F.avg("confidence")).collect()
+    }
+    got = {(r[0], r[1]): (r[2], pytest.approx(r[3])) for r in survey.confidence_by_school_subject(s).collect()}
+    assert got == want
