@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 def _char_ranges(predicate) -> list[tuple[int, int]]:
     ranges: list[tuple[int, int]] = []
-    for code in range(sys.maxunicode + 1):
-        if predicate(chr(code)):
-            if ranges and ranges[-1][1] == code - 1:
-                ranges[-1] = (ranges[-1][0], code)
-            else:
-                ranges.append((code, code))
+    for code in (c for c in range(sys.maxunicode + 1) if predicate(chr(c))):
+        if ranges and ranges[-1][1] == code - 1:
+            ranges[-1] = (ranges[-1][0], code)
+        else:
+            ranges.append((code, code))
     return ranges
 
 
@@ -47,16 +46,14 @@ WHITESPACE_CLASS: str = _class_body(_char_ranges(str.isspace))
 _NOT_KEPT = "[^a-zA-Z0-9" + WHITESPACE_CLASS + "]"
 _WHITESPACE_RUN = "[" + WHITESPACE_CLASS + "]+"
 
-# Unicode decimal digits (category Nd) and the ASCII digit each stands for.
-_DECIMAL_DIGITS: str = "".join(
-    chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"
-)
-_ASCII_EQUIVALENTS: str = "".join(str(unicodedata.decimal(ch)) for ch in _DECIMAL_DIGITS)
+# Unicode decimal digits (category Nd, which is what str.isdecimal tests) and the ASCII digit each stands for.
+DECIMAL_DIGITS: str = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isdecimal())
+ASCII_EQUIVALENTS: str = "".join(str(unicodedata.decimal(ch)) for ch in DECIMAL_DIGITS)
 
 
 def ascii_digits(text: Column) -> Column:
     """Rewrite every Unicode decimal digit (full-width, Arabic-Indic, ...) as its ASCII digit."""
-    return F.translate(text, _DECIMAL_DIGITS, _ASCII_EQUIVALENTS)
+    return F.translate(text, DECIMAL_DIGITS, ASCII_EQUIVALENTS)
 
 
 def clean_feedback(text: Column) -> Column:

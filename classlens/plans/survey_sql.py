@@ -13,8 +13,8 @@ from classlens.functions.lookups import STOP_WORDS
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
 
 _WS = text.WHITESPACE_CLASS
-_DIGITS_FROM = text._DECIMAL_DIGITS
-_DIGITS_TO = text._ASCII_EQUIVALENTS
+_DIGITS_FROM = text.DECIMAL_DIGITS
+_DIGITS_TO = text.ASCII_EQUIVALENTS
 _STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 _SEARCH = f"""
