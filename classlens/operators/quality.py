@@ -141,3 +141,30 @@ def duplicate_survey_forms(answers: DataFrame) -> DataFrame:
         .where(F.col("forms") > 1)
         .drop("_signature")
     )
+
+
+def school_attribute_drift(sessions: DataFrame, schools: DataFrame) -> DataFrame:
+    """School codes whose session rows carry a zone, cluster or type other than the dimension's.
+
+    Session rows copy the school's attributes in, and the usage searches filter
+    on those copies, so a drifted copy moves usage between searches. Rows are
+    first counted per distinct (code, zone, cluster, type), then compared with
+    the dimension null-safely and exactly (a title-case type differs). One row
+    per code known to the dimension with at least one differing row.
+    """
+    attrs = ["zone_code", "cluster_code", "school_type"]
+    variants = sessions.groupBy("school_code", *attrs).agg(F.count(F.lit(1)).alias("_rows"))
+    dim = dimension(schools.select("school_code", *[F.col(a).alias(f"_dim_{a}") for a in attrs]))
+    compared = variants.join(dim, "school_code", "inner")
+
+    def differing(a):
+        return F.sum(F.when(~F.col(a).eqNullSafe(F.col(f"_dim_{a}")), F.col("_rows")).otherwise(0))
+
+    out = compared.groupBy("school_code").agg(
+        F.sum("_rows").alias("rows"),
+        differing("zone_code").alias("zone_mismatches"),
+        differing("cluster_code").alias("cluster_mismatches"),
+        differing("school_type").alias("type_mismatches"),
+    )
+    any_drift = (F.col("zone_mismatches") + F.col("cluster_mismatches") + F.col("type_mismatches")) > 0
+    return out.where(any_drift).orderBy("school_code")

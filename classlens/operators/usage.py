@@ -221,3 +221,29 @@ def teacher_activity_bands(sessions: DataFrame, bands: list[tuple[str, int, int
         .agg(F.count(F.lit(1)).alias("teachers"), F.sum("_sessions").cast("bigint").alias("sessions"))
         .orderBy(F.col("zone_code").asc_nulls_last(), order[F.col("band")])
     )
+
+
+def teacher_cohort_retention(sessions: DataFrame) -> DataFrame:
+    """Teachers active in each month after the month of their first session, per first-session month.
+
+    A teacher is active in a month when any row with its teacher_id has a ts in
+    that month. cohort_month is the month of the teacher's first ts anywhere;
+    months_since counts calendar months from it (0 is the first month);
+    cohort_size is the number of teachers in the cohort.
+    """
+    active = (
+        sessions.where(F.col("teacher_id").isNotNull() & F.col("ts").isNotNull())
+        .select("teacher_id", F.trunc(F.to_date("ts"), "month").alias("month"))
+        .distinct()
+    )
+    cohort = active.groupBy("teacher_id").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(cohort, "teacher_id", "inner").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int")
+    )
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        joined.groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("teachers"))
+        .join(F.broadcast(sizes), "cohort_month", "inner")
+        .orderBy("cohort_month", "months_since")
+    )

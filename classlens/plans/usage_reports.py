@@ -193,3 +193,13 @@ def teacher_activity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late session rows reach the log, per month of arrival."""
     return quality.late_arrivals(inputs.sessions(spark, tables_dir))
+
+
+def school_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """School codes whose session rows carry other zone, cluster or type values than the dimension."""
+    return quality.school_attribute_drift(inputs.sessions(spark, tables_dir), inputs.schools(spark, tables_dir))
+
+
+def teacher_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teachers active in each month after their first, per first-session month."""
+    return usage.teacher_cohort_retention(inputs.sessions(spark, tables_dir))

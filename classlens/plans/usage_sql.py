@@ -287,3 +287,29 @@ FROM (SELECT *, date_diff('day', CAST(ts AS DATE), CAST(loaded_at AS DATE)) AS d
       WHERE loaded_at IS NOT NULL)
 GROUP BY 1
 """
+
+# School codes whose session rows differ from the dimension in zone, cluster or type.
+SCHOOL_ATTRIBUTE_DRIFT = """
+SELECT * FROM (
+  SELECT a.school_code, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(*) FILTER (WHERE a.zone_code IS DISTINCT FROM s.zone_code) AS BIGINT) AS zone_mismatches,
+         CAST(count(*) FILTER (WHERE a.cluster_code IS DISTINCT FROM s.cluster_code) AS BIGINT) AS cluster_mismatches,
+         CAST(count(*) FILTER (WHERE a.school_type IS DISTINCT FROM s.school_type) AS BIGINT) AS type_mismatches
+  FROM analysis_sessions a JOIN schools s ON a.school_code = s.school_code
+  GROUP BY a.school_code
+) WHERE zone_mismatches + cluster_mismatches + type_mismatches > 0
+"""
+
+# Active teachers per first-session month and months since it.
+TEACHER_COHORT_RETENTION = """
+WITH active AS (
+  SELECT DISTINCT teacher_id, CAST(date_trunc('month', ts) AS DATE) AS month
+  FROM analysis_sessions WHERE teacher_id IS NOT NULL AND ts IS NOT NULL
+),
+cohort AS (SELECT teacher_id, min(month) AS cohort_month FROM active GROUP BY teacher_id)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS teachers,
+       CAST((SELECT count(*) FROM cohort x WHERE x.cohort_month = c.cohort_month) AS BIGINT) AS cohort_size
+FROM active a JOIN cohort c USING (teacher_id)
+GROUP BY c.cohort_month, months_since
+"""

@@ -131,6 +131,16 @@ CASES = {
         us.LATE_ARRIVALS,
         "month date, rows bigint, on_time bigint, late bigint, very_late bigint, no_ts bigint",
     ),
+    "school_attribute_drift": (
+        usage_reports.school_attribute_drift,
+        us.SCHOOL_ATTRIBUTE_DRIFT,
+        "school_code string, rows bigint, zone_mismatches bigint, cluster_mismatches bigint, type_mismatches bigint",
+    ),
+    "teacher_cohort_retention": (
+        usage_reports.teacher_cohort_retention,
+        us.TEACHER_COHORT_RETENTION,
+        "cohort_month date, months_since int, teachers bigint, cohort_size bigint",
+    ),
     "duplicate_survey_forms": (
         survey_reports.duplicate_survey_forms,
         sv.DUPLICATE_FORMS,
