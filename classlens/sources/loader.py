@@ -32,7 +32,8 @@ def load_table(
 
     ``rename`` maps source column names to ours (for example ``SCHOOLCODE`` to
     ``school_code``); with it the files are read as they are and each column is
-    cast to its fixed type.
+    cast to its fixed type. CSV files always take that path, matching columns
+    by header name, because Spark applies a given CSV schema by position.
     """
     opts = dict(options or {})
     if fmt == "csv":
@@ -45,7 +46,7 @@ def load_table(
     missing = [c for c in wanted if c not in names]
     if missing:
         raise MissingColumnError(f"{path}: missing required column(s): {', '.join(missing)}")
-    if rename:
+    if rename or fmt == "csv":
         return present.select(
             [
                 (F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)

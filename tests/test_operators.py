@@ -288,3 +288,13 @@ def test_pair_totals_match_materialised_pairs_on_random_forms(spark):
     }
     got = {(r[0], r[1]): (r[2], pytest.approx(r[3])) for r in survey.confidence_by_school_subject(s).collect()}
     assert got == want
+
+
+def test_csv_columns_are_matched_by_header_name(spark, tmp_path):
+    from classlens.sources.loader import load_schools
+
+    path = str(tmp_path / "schools.csv")
+    with open(path, "w") as out:
+        out.write("zone_code,school_name,school_code\n1,A School,1001\n")
+    row = load_schools(spark, path, fmt="csv").first()
+    assert (row["school_code"], row["school_name"], row["zone_code"], row["postal_code"]) == ("1001", "A School", "1", None)
