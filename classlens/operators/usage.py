@@ -75,9 +75,9 @@ def approx_school_adoption(sessions: DataFrame, lg_config_k: int = 14) -> DataFr
     (about 16 KB at the default), built map-side and merged after the shuffle,
     so memory per school stays fixed however many teachers it has and no
     (school, teacher) pairs are shuffled. The relative standard error is about
-    0.8% at the default size. While a school has fewer than a few thousand
-    teachers the sketch still holds their hashes one by one, so small counts
-    come out exact.
+    0.8% at the default size. Until a school passes about 1,500 teachers
+    (three quarters of 2 ** (lg_config_k - 3)) the sketch still holds their
+    hashes one by one, so small counts come out exact.
     """
     return (
         sessions.groupBy(*SCHOOL_KEY)
