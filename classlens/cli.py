@@ -67,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
     run.add_argument("--out", help="write the result as a new version of the table at this folder")
     run.add_argument("--format", default="parquet", help="output format for --out (parquet, json, csv, orc)")
+    run.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -78,7 +79,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         raise SystemExit(f"unknown job {args.job!r}; try 'python -m classlens list'")
     fn = available[args.job]
-    spark = SparkSession.builder.appName(f"classlens-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"classlens-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = fn(spark, args.tables, **_parse_params(args.param, fn))
     if args.out:
         version = table_store.write_table(result, args.out, fmt=args.format)
