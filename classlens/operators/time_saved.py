@@ -8,8 +8,10 @@ statistic is found in two steps of counts: running counts per (school, day)
 locate the day holding it and its offset within that day, then running counts
 over that day's distinct times locate the time itself. Forms keyed in bulk at
 one timestamp collapse into one count, and only one day of one school's
-distinct times is ever ordered in one task. The resulting threshold is one row
-per school and is joined back as a broadcast.
+distinct times is ever ordered in one task. The median day and the threshold
+are one row per school name, and the names come from the size-checked school
+dimension, so both are joined as broadcasts and answer rows are never
+shuffled by school (the hot key).
 """
 
 from __future__ import annotations

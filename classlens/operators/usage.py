@@ -244,6 +244,6 @@ def teacher_cohort_retention(sessions: DataFrame) -> DataFrame:
     return (
         joined.groupBy("cohort_month", "months_since")
         .agg(F.count(F.lit(1)).alias("teachers"))
-        .join(F.broadcast(sizes), "cohort_month", "inner")
+        .join(sizes, "cohort_month", "inner")
         .orderBy("cohort_month", "months_since")
     )
