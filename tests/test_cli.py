@@ -19,3 +19,14 @@ def test_parameters_take_the_type_of_their_default():
     assert cli._parse_params(["k=5"], usage_reports.top_usage) == {"k": 5}
     got = cli._parse_params(["whole_end_day=true", "question_ids=Q1,Q7"], survey_reports.survey_search)
     assert got == {"whole_end_day": True, "question_ids": ["Q1", "Q7"]}
+
+
+def test_run_shows_and_writes_a_report(spark, tmp_path, capsys):
+    from classlens.sources import table_store
+    from tests.conftest import data_dir
+
+    out = str(tmp_path / "summary")
+    code = cli.main(["run", "usage_summary", "--tables", data_dir("sf0.001"), "--param", "zone=East", "--out", out, "--show", "1"])
+    assert code == 0
+    assert "avg_usage_per_teacher" in capsys.readouterr().out
+    assert table_store.read_table(spark, out).count() == 1
