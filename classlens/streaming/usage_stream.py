@@ -84,7 +84,8 @@ def upsert(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
 
 def _publish(table: str, keys: Sequence[str]):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, keys)
+        if not batch.isEmpty():
+            upsert(batch, table, keys)
 
     return publish
 
