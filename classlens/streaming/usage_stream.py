@@ -84,8 +84,13 @@ def upsert(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
 
 def _publish(table: str, keys: Sequence[str]):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert(batch, table, keys)
+        # The batch frame is read several times below; keep it for the length of this call.
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert(batch, table, keys)
+        finally:
+            batch.unpersist()
 
     return publish
 
