@@ -22,10 +22,11 @@ from classlens.functions.lookups import (
     GROUP_COLUMNS,
     SUBJECT_GROUPS,
     SUBJECT_QUESTION,
+    TIME_SAVED_QUESTION,
     zone_code,
 )
 from classlens.functions.mapping import lookup
-from classlens.functions.numbers import rating_value
+from classlens.functions.numbers import minutes_any, rating_value
 from classlens.operators.filters import filter_questions, filter_survey_dates, filter_survey_scope
 from classlens.session import dimension
 
@@ -197,3 +198,27 @@ def orphan_survey_answers(answers: DataFrame, schools: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("school_code").asc_nulls_first())
     )
+
+
+def zone_survey_summary(answers: DataFrame, schools: DataFrame) -> DataFrame:
+    """Survey headline figures per school zone over all answers of known schools, in one pass.
+
+    schools and forms count distinct school codes and form ids that answered;
+    mean_confidence averages the numeric confidence ratings (finite decimals
+    only) and mean_minutes_saved the leniently read time-saved answers (first
+    run of digits, else 0). A null zone is its own group.
+    """
+    rows = with_schools(answers, schools)
+    rating = F.when(F.col("question_id") == F.lit(CONFIDENCE_QUESTION), rating_value(F.col("answer")))
+    minutes = F.when(F.col("question_id") == F.lit(TIME_SAVED_QUESTION), minutes_any(F.col("answer")))
+    return (
+        rows.groupBy("zone_code")
+        .agg(
+            F.count_distinct("school_code").alias("schools"),
+            F.count_distinct("response_id").alias("forms"),
+            F.count(F.lit(1)).alias("answers"),
+            F.avg(rating).alias("mean_confidence"),
+            F.avg(minutes).alias("mean_minutes_saved"),
+        )
+        .orderBy(F.col("zone_code").asc_nulls_last())
+    )

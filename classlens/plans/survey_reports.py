@@ -250,3 +250,8 @@ def survey_feedback_report(
 def duplicate_survey_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forms submitted more than once with the same school, time and answers."""
     return quality.duplicate_survey_forms(inputs.answers(spark, tables_dir))
+
+
+def zone_survey_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responding schools, forms, answers, mean confidence and mean minutes saved per zone."""
+    return survey.zone_survey_summary(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))

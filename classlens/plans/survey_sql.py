@@ -138,15 +138,17 @@ WHERE school_code IS NULL OR NOT EXISTS (SELECT 1 FROM schools s WHERE s.school_
 GROUP BY school_code
 """
 
-_LENIENT = (
-    "coalesce(TRY_CAST(translate(nullif(regexp_extract(answer, '(\\p{Nd}+)', 1), ''), "
-    f"'{_DIGITS_FROM}', '{_DIGITS_TO}') AS DOUBLE), 0.0)"
-)
+def _lenient(column: str = "answer") -> str:
+    """SQL for the first run of decimal digits in ``column`` as a number, else 0."""
+    return (
+        f"coalesce(TRY_CAST(translate(nullif(regexp_extract({column}, '(\\p{{Nd}}+)', 1), ''), "
+        f"'{_DIGITS_FROM}', '{_DIGITS_TO}') AS DOUBLE), 0.0)"
+    )
 
 _Q4 = f"SELECT * FROM ({_SEARCH}) WHERE question_id = 'Q4'"
 
 # Time-saved answers with leniently read minutes.
-LENIENT_MINUTES = f"SELECT answer_id, school_name, survey_ts, answer, {_LENIENT} AS time_saved_minutes FROM ({_Q4})"
+LENIENT_MINUTES = f"SELECT answer_id, school_name, survey_ts, answer, {_lenient()} AS time_saved_minutes FROM ({_Q4})"
 
 # Mean leniently read minutes for the first fifteen school names.
 AVG_TIME_SAVED_FIRST_FIFTEEN = f"""
@@ -191,7 +193,7 @@ SELECT * FROM (
 
 # Answer count and mean lenient minutes per zone, every time-saved answer of a known school.
 TIME_SAVED_PER_ZONE = f"""
-SELECT s.zone_code, CAST(count(*) AS BIGINT) AS answers, avg({_LENIENT}) AS mean_minutes
+SELECT s.zone_code, CAST(count(*) AS BIGINT) AS answers, avg({_lenient()}) AS mean_minutes
 FROM survey_answers a JOIN schools s ON a.school_code = s.school_code
 WHERE a.question_id = 'Q4'
 GROUP BY s.zone_code
@@ -280,3 +282,14 @@ SELECT school_code, survey_ts, CAST(count(*) AS BIGINT) AS forms,
        min(response_id) AS first_response_id, max(response_id) AS last_response_id
 FROM forms GROUP BY school_code, survey_ts, signature HAVING count(*) > 1
 """
+
+# Responding schools, forms, answers, mean confidence and mean lenient minutes per zone.
+ZONE_SURVEY_SUMMARY = f"""
+SELECT s.zone_code, CAST(count(DISTINCT a.school_code) AS BIGINT) AS schools,
+       CAST(count(DISTINCT a.response_id) AS BIGINT) AS forms, CAST(count(*) AS BIGINT) AS answers,
+       avg(CASE WHEN a.question_id = 'Q7' AND isfinite(TRY_CAST(nullif(regexp_extract(a.answer, {_RATING}, 1), '') AS DOUBLE))
+                THEN TRY_CAST(nullif(regexp_extract(a.answer, {_RATING}, 1), '') AS DOUBLE) END) AS mean_confidence,
+       avg(CASE WHEN a.question_id = 'Q4' THEN {_lenient('a.answer')} END) AS mean_minutes_saved
+FROM survey_answers a JOIN schools s ON a.school_code = s.school_code
+GROUP BY s.zone_code
+"""

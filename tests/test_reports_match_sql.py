@@ -146,6 +146,11 @@ CASES = {
         sv.DUPLICATE_FORMS,
         "school_code string, survey_ts timestamp_ntz, forms bigint, first_response_id bigint, last_response_id bigint",
     ),
+    "zone_survey_summary": (
+        survey_reports.zone_survey_summary,
+        sv.ZONE_SURVEY_SUMMARY,
+        "zone_code string, schools bigint, forms bigint, answers bigint, mean_confidence double, mean_minutes_saved double",
+    ),
     "ingest_survey_answers": (loads.ingest_survey_answers, sv.ALL_ANSWERS, ANSWER_COLS),
     "survey_time_bounds": (
         survey_reports.survey_time_bounds,
