@@ -298,3 +298,35 @@ def test_csv_columns_are_matched_by_header_name(spark, tmp_path):
         out.write("zone_code,school_name,school_code\n1,A School,1001\n")
     row = load_schools(spark, path, fmt="csv").first()
     assert (row["school_code"], row["school_name"], row["zone_code"], row["postal_code"]) == ("1001", "A School", "1", None)
+
+
+def test_bounds_on_empty_input_give_one_row_of_nulls(spark):
+    empty_sessions = spark.createDataFrame([], schemas.SESSIONS)
+    assert [tuple(r) for r in usage.session_date_bounds(empty_sessions).collect()] == [(None, None)]
+    empty_answers = spark.createDataFrame([], schemas.ANSWERS)
+    assert [tuple(r) for r in survey.survey_time_bounds(empty_answers).collect()] == [(None, None, None, None)]
+
+
+def test_filter_options_keep_nulls_and_case_variants(spark):
+    df = sessions_df(spark, [("a", "t", D(2024, 9, 2), "1", "A", "1"), ("b", "t", D(2024, 9, 2), "2", None, None)])
+    df = df.unionByName(df.limit(1).withColumn("school_type", F.lit("Primary")))
+    got = {(r[0], r[1]) for r in usage.filter_options(df).collect()}
+    assert ("school_name", None) in got and ("zone_code", None) in got
+    assert ("school_type", "PRIMARY") in got and ("school_type", "Primary") in got
+
+
+def test_zone_labels_are_exact(spark):
+    schools = spark.createDataFrame(
+        [("1", "A", "1"), ("2", "B", " 1"), ("3", "C", None), ("4", "D", "9")], "school_code string, school_name string, zone_code string"
+    )
+    assert {r[0]: r[3] for r in geo.label_zones(schools).collect()} == {"1": "East", "2": None, "3": None, "4": None}
+
+
+def test_load_with_renamed_source_columns(spark, tmp_path):
+    from classlens.sources.loader import load_schools
+
+    path = str(tmp_path / "dim")
+    spark.createDataFrame([("1001", "A School", "1", "x")], "SCHOOLCODE string, SCHOOLNAME string, ZONECODE string, EXTRA string").write.parquet(path)
+    df = load_schools(spark, path, rename={"SCHOOLCODE": "school_code", "SCHOOLNAME": "school_name", "ZONECODE": "zone_code"})
+    assert df.columns == schemas.SCHOOLS.fieldNames()
+    assert tuple(df.first())[:3] == ("1001", "A School", "1")
