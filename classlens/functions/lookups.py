@@ -65,6 +65,14 @@ TIME_SAVED_QUESTION = "Q4"
 CONFIDENCE_QUESTION = "Q7"
 CHALLENGES_QUESTION = "Q8"
 
+# Column name for one question's answers when a report lists them alone.
+ANSWER_COLUMNS: dict[str, str] = {
+    SUBJECT_QUESTION: "subject_answer",
+    TIME_SAVED_QUESTION: "time_saved_answer",
+    CONFIDENCE_QUESTION: "confidence_answer",
+    CHALLENGES_QUESTION: "challenges_answer",
+}
+
 # English stop words left out of feedback word counts: the purely alphabetic
 # entries of the common NLTK English list, in that list's order (153 words).
 # Entries with an apostrophe are absent because cleaning removes apostrophes

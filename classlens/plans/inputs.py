@@ -13,6 +13,8 @@ from classlens.sources.loader import load_answers, load_locations, load_schools,
 
 # Default scope of the usage reports: the East zone over the autumn term.
 REPORT_ZONE = "1"
+# Default narrower scope of the session listing: one cluster and school type of that zone.
+REPORT_CLUSTER, REPORT_SCHOOL_TYPE = "E3", "PRIMARY"
 USAGE_START, USAGE_END = "2024-09-02", "2024-11-29"
 # Default window of the survey reports: the 2024/25 survey season.
 SURVEY_START, SURVEY_END = "2024-09-02", "2025-03-31"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from classlens.functions.dates import DateLike
 from classlens.functions.lookups import (
+    ANSWER_COLUMNS,
     CHALLENGES_QUESTION,
     CONFIDENCE_QUESTION,
     SUBJECT_QUESTION,
@@ -62,8 +63,9 @@ def filter_survey_scope(
 
 
 def question_answers(spark: SparkSession, tables_dir: str, question: str = TIME_SAVED_QUESTION) -> DataFrame:
-    """One question's answers of the default search, named for the time-saved question."""
-    return filters.question_answers(survey_search(spark, tables_dir), question, "time_saved_answer")
+    """One question's answers of the default search, the answer column named for the question."""
+    alias = ANSWER_COLUMNS.get(question, f"{question.lower()}_answer")
+    return filters.question_answers(survey_search(spark, tables_dir), question, alias)
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

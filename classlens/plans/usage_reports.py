@@ -14,7 +14,7 @@ from classlens.functions.dates import DateLike
 from classlens.functions.lookups import ZONES
 from classlens.operators import filters, geo, quality, ranking, usage
 from classlens.plans import inputs
-from classlens.plans.inputs import REPORT_ZONE, USAGE_END, USAGE_START
+from classlens.plans.inputs import REPORT_CLUSTER, REPORT_SCHOOL_TYPE, REPORT_ZONE, USAGE_END, USAGE_START
 
 
 def session_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -30,7 +30,11 @@ def filter_session_dates(
 
 
 def filter_session_scope(
-    spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, cluster: str | None = "E3", school_type: str | None = "PRIMARY"
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    cluster: str | None = REPORT_CLUSTER,
+    school_type: str | None = REPORT_SCHOOL_TYPE,
 ) -> DataFrame:
     """Sessions of one zone, cluster and school type."""
     return filters.filter_session_scope(inputs.sessions(spark, tables_dir), zone, cluster, school_type)
