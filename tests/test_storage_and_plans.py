@@ -133,3 +133,14 @@ def test_survey_search_reads_only_needed_columns(spark):
 
 def test_tables_dir_comes_from_environment():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_no_report_plan_leaves_the_jvm(spark):
+    from classlens import cli
+
+    writing = {"ingest_analysis_sessions", "ingest_survey_answers", "load_school_reference", "chat_usage_feed"}
+    for name, job in sorted(cli.jobs().items()):
+        if name in writing:
+            continue
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
