@@ -18,7 +18,12 @@ from classlens.sources import schemas, sinks, table_store
 from classlens.sources.loader import load_answers, load_sessions
 
 
-def ingest_analysis_sessions(spark: SparkSession, tables_dir: str, table: str | None = None, fmt: str = "parquet") -> DataFrame:
+def ingest_analysis_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Every delivered session row, typed and unchanged, as the sessions table.
 
     Rows are sorted by ts within each write task (no shuffle), so each Parquet
@@ -30,7 +35,12 @@ def ingest_analysis_sessions(spark: SparkSession, tables_dir: str, table: str |
     return table_store.read_table(spark, target, schemas.SESSIONS)
 
 
-def ingest_survey_answers(spark: SparkSession, tables_dir: str, table: str | None = None, fmt: str = "parquet") -> DataFrame:
+def ingest_survey_answers(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Every delivered answer row, typed and unchanged, as the answers table.
 
     Rows are sorted by survey_ts within each write task (no shuffle), so date

@@ -39,7 +39,13 @@ def survey_search(
 ) -> DataFrame:
     """Answers of known schools in a zone, date range and question list, with school names."""
     return survey.survey_search(
-        inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir), start, end, zone, question_ids, whole_end_day
+        inputs.answers(spark, tables_dir),
+        inputs.schools(spark, tables_dir),
+        start,
+        end,
+        zone,
+        question_ids,
+        whole_end_day,
     )
 
 
@@ -49,64 +55,127 @@ def survey_time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_survey_dates(
-    spark: SparkSession, tables_dir: str, start: DateLike = SURVEY_START, end: DateLike = SURVEY_END, whole_end_day: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Answers within the survey page's date rule."""
     return filters.filter_survey_dates(inputs.answers(spark, tables_dir), start, end, whole_end_day)
 
 
 def filter_survey_scope(
-    spark: SparkSession, tables_dir: str, zone: str | None = REPORT_ZONE, question_ids: Sequence[str] | None = tuple(PAIR_QUESTIONS)
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    question_ids: Sequence[str] | None = tuple(PAIR_QUESTIONS),
 ) -> DataFrame:
     """Answers of known schools in one zone for the listed questions, any time."""
-    return survey.scope_answers(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir), zone, question_ids)
+    answers, schools = inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir)
+    return survey.scope_answers(answers, schools, zone, question_ids)
 
 
-def question_answers(spark: SparkSession, tables_dir: str, question: str = TIME_SAVED_QUESTION) -> DataFrame:
-    """One question's answers of the default search, the answer column named for the question."""
-    alias = ANSWER_COLUMNS.get(question, f"{question.lower()}_answer")
-    return filters.question_answers(survey_search(spark, tables_dir), question, alias)
+def _scoped(
+    spark: SparkSession,
+    tables_dir: str,
+    questions: Sequence[str] | None,
+    zone,
+    start,
+    end,
+    whole_end_day,
+) -> DataFrame:
+    return survey_search(spark, tables_dir, zone, start, end, questions, whole_end_day)
 
 
-def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return survey.pair_answers(survey_search(spark, tables_dir, question_ids=PAIR_QUESTIONS))
+def question_answers(
+    spark: SparkSession,
+    tables_dir: str,
+    question: str = TIME_SAVED_QUESTION,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    """One question's answers of a survey search, the answer column named for the question."""
+    alias = ANSWER_COLUMNS.get(question, f"{question.lower()}_answer")
+    search = _scoped(spark, tables_dir, None, zone, start, end, whole_end_day)
+    return filters.question_answers(search, question, alias)
 
 
-def pair_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_answers(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Subject and confidence answer pairs by school name and submission time."""
-    return _pairs(spark, tables_dir)
+    return survey.pair_answers(_scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day))
 
 
-def numeric_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def numeric_answers(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Pairs with a numeric confidence rating."""
-    return survey.numeric_answers(_pairs(spark, tables_dir))
+    return survey.numeric_answers(pair_answers(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def group_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_subjects(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Numerically rated pairs with their subject group."""
-    return survey.group_subjects(survey.numeric_answers(_pairs(spark, tables_dir)))
+    return survey.group_subjects(numeric_answers(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def first_n_schools(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+def first_n_schools(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 15,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Rated, grouped pairs of the first n school names.
 
     The names come from pair totals computed without building pairs, and only
     those schools' answers enter the pair join.
     """
-    search = survey_search(spark, tables_dir, question_ids=PAIR_QUESTIONS)
+    search = _scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day)
     names = F.broadcast(survey.first_names(survey.rated_pair_totals(search), n))
     chosen = search.join(names, "school_name", "left_semi")
     return survey.group_subjects(survey.numeric_answers(survey.pair_answers(chosen)))
 
 
-def confidence_matrix(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+def confidence_matrix(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 15,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Mean confidence per school and subject group for the first n school names."""
-    return survey.confidence_matrix(survey_search(spark, tables_dir, question_ids=PAIR_QUESTIONS), n)
+    return survey.confidence_matrix(_scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day), n)
 
 
 def confidence_by_school_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean confidence per school and subject group over all zones and times."""
-    scoped = survey.scope_answers(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir), None, PAIR_QUESTIONS)
+    answers, schools = inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir)
+    scoped = survey.scope_answers(answers, schools, None, PAIR_QUESTIONS)
     return survey.confidence_by_school_subject(scoped)
 
 
@@ -115,35 +184,79 @@ def orphan_survey_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.orphan_survey_answers(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))
 
 
-def _time_saved_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return time_saved.time_saved_answers(survey_search(spark, tables_dir, question_ids=[TIME_SAVED_QUESTION]))
+def _time_saved_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    search = _scoped(spark, tables_dir, [TIME_SAVED_QUESTION], zone, start, end, whole_end_day)
+    return time_saved.time_saved_answers(search)
 
 
-def minutes_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minutes_lenient(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Time-saved answers with leniently read minutes."""
-    return time_saved.minutes_lenient(_time_saved_rows(spark, tables_dir))
+    return time_saved.minutes_lenient(_time_saved_rows(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def avg_time_saved(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+def avg_time_saved(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 15,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Mean minutes saved for the first n school names."""
-    return time_saved.avg_time_saved(minutes_lenient(spark, tables_dir), n)
+    return time_saved.avg_time_saved(minutes_lenient(spark, tables_dir, zone, start, end, whole_end_day), n)
 
 
-def minutes_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minutes_strict(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Time-saved answers that plainly state minutes."""
-    return time_saved.minutes_strict(_time_saved_rows(spark, tables_dir))
+    return time_saved.minutes_strict(_time_saved_rows(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def median_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def median_split(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Strictly read answers tagged before or after their school's median time."""
-    return time_saved.median_split(minutes_strict(spark, tables_dir)).select(
+    return time_saved.median_split(minutes_strict(spark, tables_dir, zone, start, end, whole_end_day)).select(
         "answer_id", "school_name", "survey_ts", "time_minutes", "tag"
     )
 
 
-def before_after_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def before_after_minutes(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Mean minutes per school before and after its median time."""
-    return time_saved.before_after_minutes(minutes_strict(spark, tables_dir))
+    return time_saved.before_after_minutes(minutes_strict(spark, tables_dir, zone, start, end, whole_end_day))
 
 
 def time_saved_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,46 +264,111 @@ def time_saved_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_saved.time_saved_by_zone(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))
 
 
-def _challenges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feedback.challenge_answers(survey_search(spark, tables_dir, question_ids=[CHALLENGES_QUESTION]))
+def _challenges(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
+    search = _scoped(spark, tables_dir, [CHALLENGES_QUESTION], zone, start, end, whole_end_day)
+    return feedback.challenge_answers(search)
 
 
-def feedback_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feedback_tokens(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Cleaned words of challenge answers with their positions."""
-    return feedback.feedback_tokens(_challenges(spark, tables_dir))
+    return feedback.feedback_tokens(_challenges(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def feedback_content_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feedback_content_words(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Cleaned words without stop words."""
-    return feedback.content_words(_challenges(spark, tables_dir))
+    return feedback.content_words(_challenges(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_frequencies(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Occurrences of each non-stop word in challenge answers."""
-    return feedback.word_frequencies(feedback_content_words(spark, tables_dir))
+    return feedback.word_frequencies(feedback_content_words(spark, tables_dir, zone, start, end, whole_end_day))
 
 
-def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def top_words(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 20,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """The k most frequent non-stop words."""
-    return feedback.top_words(word_frequencies(spark, tables_dir), k)
+    return feedback.top_words(word_frequencies(spark, tables_dir, zone, start, end, whole_end_day), k)
 
 
-def keyword_matches(spark: SparkSession, tables_dir: str, n_words: int = 5) -> DataFrame:
+def keyword_matches(
+    spark: SparkSession,
+    tables_dir: str,
+    n_words: int = 5,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Challenge answers holding each of the top words as a whole word."""
-    words = top_words(spark, tables_dir).orderBy("rank").limit(n_words)
-    return feedback.keyword_matches(_challenges(spark, tables_dir), words, n_words).select("word", "answer_id", "answer")
+    words = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day).orderBy("rank").limit(n_words)
+    answers = _challenges(spark, tables_dir, zone, start, end, whole_end_day)
+    return feedback.keyword_matches(answers, words, n_words).select("word", "answer_id", "answer")
 
 
-def highlight_keyword(spark: SparkSession, tables_dir: str, n_words: int = 5) -> DataFrame:
+def highlight_keyword(
+    spark: SparkSession,
+    tables_dir: str,
+    n_words: int = 5,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Matched answers with each whole-word occurrence of the word in bold."""
-    words = top_words(spark, tables_dir).orderBy("rank").limit(n_words)
-    matches = feedback.keyword_matches(_challenges(spark, tables_dir), words, n_words)
+    words = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day).orderBy("rank").limit(n_words)
+    matches = feedback.keyword_matches(_challenges(spark, tables_dir, zone, start, end, whole_end_day), words, n_words)
     return feedback.highlight_keyword(matches).select("word", "answer_id", "excerpt")
 
 
-def feedback_excerpts(spark: SparkSession, tables_dir: str, n_words: int = 5, per_word: int = 10) -> DataFrame:
+def feedback_excerpts(
+    spark: SparkSession,
+    tables_dir: str,
+    n_words: int = 5,
+    per_word: int = 10,
+    zone: str | None = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
+    whole_end_day: bool = False,
+) -> DataFrame:
     """Up to ten highlighted excerpts for each of the five top words."""
-    return feedback.feedback_excerpts(_challenges(spark, tables_dir), top_words(spark, tables_dir), n_words, per_word)
+    answers = _challenges(spark, tables_dir, zone, start, end, whole_end_day)
+    top = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day)
+    return feedback.feedback_excerpts(answers, top, n_words, per_word)
 
 
 def word_frequencies_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +382,11 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 
 
 def survey_feedback_report(
-    spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, start: DateLike = SURVEY_START, end: DateLike = SURVEY_END
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike = SURVEY_START,
+    end: DateLike = SURVEY_END,
 ) -> DataFrame:
     """The whole survey page for one zone and date range as one long table.
 

@@ -23,7 +23,10 @@ def session_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 
 def filter_session_dates(
-    spark: SparkSession, tables_dir: str, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END
+    spark: SparkSession,
+    tables_dir: str,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
 ) -> DataFrame:
     """Sessions whose calendar day lies in [start, end]."""
     return filters.filter_session_dates(inputs.sessions(spark, tables_dir), start, end)
@@ -54,7 +57,11 @@ def school_usage_search(
 
 
 def school_usage_by_postal(
-    spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
 ) -> DataFrame:
     """Usage and adoption per school and postal code for one zone and day range."""
     return usage.school_usage_by_postal(inputs.sessions(spark, tables_dir), start, end, zone)
@@ -80,12 +87,23 @@ def session_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.session_date_bounds(inputs.sessions(spark, tables_dir))
 
 
-def usage_summary(spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END) -> DataFrame:
+def usage_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+) -> DataFrame:
     """Headline figures of a school search."""
     return usage.usage_summary(school_usage_search(spark, tables_dir, zone, start, end))
 
 
-def zone_usage_summary(spark: SparkSession, tables_dir: str, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END) -> DataFrame:
+def zone_usage_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+) -> DataFrame:
     """Headline figures for every zone."""
     return usage.zone_usage_summary(inputs.sessions(spark, tables_dir), start, end)
 
@@ -105,42 +123,109 @@ def multi_school_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.multi_school_teachers(inputs.sessions(spark, tables_dir))
 
 
-def usage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Schools of the default search ranked by usage."""
-    return ranking.usage_ranking(school_usage_search(spark, tables_dir))
+def usage_ranking(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
+    """Schools of a school search ranked by usage."""
+    return ranking.usage_ranking(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type))
 
 
-def top_usage(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The k busiest schools of the default search."""
-    return ranking.top_usage(school_usage_search(spark, tables_dir), k)
+def top_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
+    """The k busiest schools of a school search."""
+    return ranking.top_usage(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type), k)
 
 
-def bottom_usage(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The k least busy schools of the default search."""
-    return ranking.bottom_usage(school_usage_search(spark, tables_dir), k)
+def bottom_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
+    """The k least busy schools of a school search."""
+    return ranking.bottom_usage(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type), k)
 
 
-def adoption_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Schools of the default search ranked by distinct teachers."""
-    return ranking.adoption_ranking(school_usage_search(spark, tables_dir))
+def adoption_ranking(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
+    """Schools of a school search ranked by distinct teachers."""
+    return ranking.adoption_ranking(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type))
 
 
-def top_adoption(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def top_adoption(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
     """The k schools with the most teachers."""
-    return ranking.top_adoption(school_usage_search(spark, tables_dir), k)
+    return ranking.top_adoption(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type), k)
 
 
-def bottom_adoption(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def bottom_adoption(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
     """The k schools with the fewest teachers."""
-    return ranking.bottom_adoption(school_usage_search(spark, tables_dir), k)
+    return ranking.bottom_adoption(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type), k)
 
 
-def school_leaderboard(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Usage and adoption ranks and top/bottom bands of every school in the default search."""
-    return ranking.leaderboard(school_usage_search(spark, tables_dir), k)
+def school_leaderboard(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+    cluster: str | None = None,
+    school_type: str | None = None,
+) -> DataFrame:
+    """Usage and adoption ranks and top/bottom bands of every school in a school search."""
+    return ranking.leaderboard(school_usage_search(spark, tables_dir, zone, start, end, cluster, school_type), k)
 
 
-def usage_tiers(spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END) -> DataFrame:
+def usage_tiers(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+) -> DataFrame:
     """The map query's rows with their usage tier."""
     return geo.usage_tiers(school_usage_by_postal(spark, tables_dir, zone, start, end))
 
@@ -152,20 +237,35 @@ def locate_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def school_usage_map(spark: SparkSession, tables_dir: str, zone: str = REPORT_ZONE, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END) -> DataFrame:
+def school_usage_map(
+    spark: SparkSession,
+    tables_dir: str,
+    zone: str = REPORT_ZONE,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+) -> DataFrame:
     """The map page: usage, tier, coordinates, colour and radius per school."""
     rows = school_usage_by_postal(spark, tables_dir, zone, start, end)
     return geo.usage_map_points(rows, inputs.locations(spark, tables_dir))
 
 
-def all_zone_usage_tiers(spark: SparkSession, tables_dir: str, start: DateLike | None = USAGE_START, end: DateLike | None = USAGE_END) -> DataFrame:
+def all_zone_usage_tiers(
+    spark: SparkSession,
+    tables_dir: str,
+    start: DateLike | None = USAGE_START,
+    end: DateLike | None = USAGE_END,
+) -> DataFrame:
     """Usage tiers for all four zones, each against its own mean, in one pass."""
     sessions = inputs.sessions(spark, tables_dir)
     dated = filters.filter_session_dates(sessions, start, end).where(F.col("zone_code").isin(list(ZONES)))
     per_school = usage.usage_by(dated, ["zone_code", "school_name", "school_code", "postal_code"])
     return geo.zone_tiers(per_school).select(
         "zone_code", "school_name", "school_code", "postal_code", "total_usage", "unique_users", "mean_usage", "tier"
-    ).orderBy("zone_code", F.col("total_usage").desc(), *[F.col(c).asc_nulls_last() for c in ("school_name", "school_code", "postal_code")])
+    ).orderBy(
+        "zone_code",
+        F.col("total_usage").desc(),
+        *[F.col(c).asc_nulls_last() for c in ("school_name", "school_code", "postal_code")],
+    )
 
 
 def label_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
