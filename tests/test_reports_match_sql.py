@@ -261,3 +261,25 @@ def test_job_matches_reference_sql(spark, name, dataset):
     got, want = compare(df, duck(tables), sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_usage_search_with_cluster_and_type(spark, dataset):
+    tables = data_dir(dataset)
+    df = usage_reports.school_usage_search(spark, tables, cluster="E3", school_type="PRIMARY")
+    sql = us.USAGE_PER_SCHOOL.replace("WHERE zone_code = '1'", "WHERE zone_code = '1' AND cluster_code = 'E3' AND school_type = 'PRIMARY'")
+    got, want = compare(df, duck(tables), sql)
+    assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_survey_search_by_zone_name_over_whole_last_day(spark, dataset):
+    tables = data_dir(dataset)
+    df = survey_reports.survey_search(spark, tables, zone="West", whole_end_day=True)
+    sql = (
+        sv.SURVEY_SEARCH.replace("s.zone_code = '1'", "s.zone_code = '2'")
+        .replace("a.survey_ts <= TIMESTAMP '2025-03-31'", "a.survey_ts < TIMESTAMP '2025-04-01'")
+    )
+    assert "'2'" in sql and "2025-04-01" in sql
+    got, want = compare(df, duck(tables), sql)
+    assert got == want and len(got) > 0
