@@ -119,6 +119,7 @@ def test_stop_words_frozen_list():
         ("techenabled", "tech-enabled", None),
         ("en", "en-route, éen en1 EN", "**en**-route, éen en1 **EN**"),
         ("a.b", "a.b axb", "**a.b** axb"),
+        ("x\\Ey", "x\\Ey x-Ey", "**x\\Ey** x-Ey"),
     ],
 )
 def test_whole_word_pattern(spark, word, text, expected):

@@ -90,3 +90,24 @@ def test_whole_word_match_and_highlight_follow_python(spark, word):
         assert r["hit"] == bool(pattern.search(text)), repr(text)
         if r["hit"]:
             assert r["x"] == pattern.sub(lambda m: f"**{m.group(0)}**", text), repr(text)
+
+
+def python_rating(text: str | None):
+    if text is None:
+        return None
+    found = re.fullmatch(r"[ \t\n\r\x0b\x0c]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\r\x0b\x0c]*", text)
+    if not found:
+        return None
+    value = float(found.group(1))
+    return value if value not in (float("inf"), float("-inf")) else None
+
+
+def test_rating_reader_follows_python(spark):
+    from classlens.functions.numbers import rating_value
+
+    rng = random.Random(5)
+    pieces = list("0123456789") + ["+", "-", ".", "e", "E", " ", "\t", "\n", "\xa0", "x", "NaN", "inf", "９", "1e999", "/"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 7))) for _ in range(600)] + [None]
+    rows = _frame(spark, texts).select("i", rating_value(F.col("t")).alias("v")).collect()
+    for r in rows:
+        assert r["v"] == python_rating(texts[r["i"]]), repr(texts[r["i"]])
