@@ -113,7 +113,11 @@ def first_names(rows: DataFrame, n: int = 15, column: str = "school_name") -> Da
 def first_n_schools(rows: DataFrame, n: int = 15, column: str = "school_name") -> DataFrame:
     """Rows whose school name is among the first ``n`` distinct names in code-point order.
 
-    The name list has at most ``n`` rows and is joined as a broadcast.
+    The name list has at most ``n`` rows and is joined as a broadcast. ``rows``
+    is evaluated twice (once for the names), so pass a cheap frame; for pair
+    rows, take the names from ``rated_pair_totals`` instead, as the
+    first_n_schools report job does, so the pair join runs once and only for
+    the chosen schools.
     """
     return rows.join(F.broadcast(first_names(rows, n, column)), column, "left_semi").select(*rows.columns)
 
