@@ -3,6 +3,7 @@
     python -m classlens list
     python -m classlens run school_usage_search --tables /data/tables --param zone=2 --show 20
     python -m classlens run word_frequencies_by_zone --tables /data/tables --out /data/reports/words
+    python -m classlens run school_usage_map --tables /data/tables --explain
 
 Under spark-submit the session's master and settings come from the submit
 command. ``--out`` writes the result as a new committed version of the table
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
     run.add_argument("--out", help="write the result as a new version of the table at this folder")
     run.add_argument("--format", default="parquet", help="output format for --out (parquet, json, csv, orc)")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan before running")
     run.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
@@ -84,6 +86,8 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     result = fn(spark, args.tables, **_parse_params(args.param, fn))
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         version = table_store.write_table(result, args.out, fmt=args.format)
         print(f"wrote {args.out} version {version}")

@@ -30,3 +30,10 @@ def test_run_shows_and_writes_a_report(spark, tmp_path, capsys):
     assert code == 0
     assert "avg_usage_per_teacher" in capsys.readouterr().out
     assert table_store.read_table(spark, out).count() == 1
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    from tests.conftest import data_dir
+
+    assert cli.main(["run", "label_zones", "--tables", data_dir("sf0.001"), "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
