@@ -37,3 +37,9 @@ def test_explain_prints_the_plan(spark, capsys):
 
     assert cli.main(["run", "label_zones", "--tables", data_dir("sf0.001"), "--explain"]) == 0
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_zone_code_accepts_names_codes_and_numbers():
+    from classlens.functions.lookups import zone_code
+
+    assert [zone_code(z) for z in ("East", " south ", "3", 2, None, "9")] == ["1", "4", "3", "2", None, "9"]
