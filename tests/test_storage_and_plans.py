@@ -157,3 +157,12 @@ def test_dimension_hint_respects_the_session_limit(spark):
         assert dimension(schools) is schools
     finally:
         spark.conf.unset("spark.classlens.maxBroadcastRows")
+
+
+def test_table_without_commits_is_absent(spark, tmp_path):
+    path = str(tmp_path / "t")
+    # Data written by a job that stopped before its first commit line.
+    spark.range(3).write.parquet(table_store.data_path(path, "20250101T000000000000-stopped"))
+    assert table_store.latest_version(spark, path) is None
+    with pytest.raises(FileNotFoundError):
+        table_store.read_table(spark, path)
