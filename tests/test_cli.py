@@ -43,3 +43,10 @@ def test_zone_code_accepts_names_codes_and_numbers():
     from classlens.functions.lookups import zone_code
 
     assert [zone_code(z) for z in ("East", " south ", "3", 2, None, "9")] == ["1", "4", "3", "2", None, "9"]
+
+
+def test_list_prints_every_job(capsys):
+    assert cli.main(["list"]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == len(cli.jobs())
+    assert any(line.startswith("school_usage_search ") for line in printed)
