@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlens.llm import bpe, neighbours, packing, quality, toxicity, url_rules
+from classlens.llm import bpe, near_duplicates, neighbours, packing, passages, quality, repeated_bytes, toxicity, url_rules
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -91,3 +91,25 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     found = neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once all repeated strings of 400 bytes are removed."""
+    left = repeated_bytes.without_repeats(table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document has too, exact or lightly edited."""
+    return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates, and how many others it is linked with."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
