@@ -25,7 +25,7 @@ LENGTH = 400
 #: Bytes of the windows whose hashes place the segments.
 GRAM = 32
 #: A string is compared as this many symbols of equal length.
-SYMBOLS = 4
+SYMBOLS = 2
 #: Strings whose transforms are merged at a time, and shards among them.
 STRINGS, SHARDS = 400_000, 4
 
