@@ -27,7 +27,7 @@ TRIES = 40
 LABEL_HASHES = 8
 TARGET_RECALL = 0.999
 #: Texts that one task compares with as many others at a time.
-BLOCK = 4096
+BLOCK = 1024
 
 
 def prefix_length(threshold: float, tries: int = TRIES, longest: int = LABEL_HASHES, recall: float = TARGET_RECALL) -> int:
@@ -158,12 +158,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     keys = signed.select("item", F.explode("rest").alias("key"))
     meeting = keys.groupBy("key").agg(F.min("item").alias("b"), F.max("item").alias("last")).where("b < last")
+    meeting = stored(meeting.select("key", "b"), "meetings")
     candidates = connected_groups(keys.join(meeting, "key").select(F.col("item").alias("a"), "b"))
     candidates = candidates.unionByName(candidates.select(F.col("group").alias("item"), "group").distinct())
     parts = candidates.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     members = stored(candidates.join(parts, "group").join(items, "item"), "candidates")
 
-    chosen = texts.join(members.select("id").distinct(), "id").mapInArrow(described(True), f"id {kind}, item bigint, rest binary")
+    # These ids grow with the corpus, so the join must not depend on their being few.
+    chosen = texts.join(members.select("id").distinct().hint("merge"), "id").mapInArrow(described(True), f"id {kind}, item bigint, rest binary")
     blocks = (
         members.join(chosen.select("item", F.col("rest").alias("shingles")).dropDuplicates(["item"]), "item")
         .withColumn("block", F.pmod(F.xxhash64("item"), "parts").cast("int"))

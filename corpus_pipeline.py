@@ -32,7 +32,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """The document with the smallest id of each class of near-duplicates; of rows that repeat it, one."""
     table(spark, tables_dir, "documents")
     classes = near_duplicates.near_duplicates(docs).where("doc_id <=> class_id")
-    kept = stored(classes.groupBy("doc_id").agg(F.count("*").alias("rows")), "kept-documents")
+    kept = stored(classes.groupBy("doc_id").agg(F.count("*").alias("rows")), "kept-documents").hint("merge")
     found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"])).select(*[docs[c] for c in docs.columns], "rows")
     return found.where("rows = 1").drop("rows").unionByName(found.where("rows > 1").drop("rows").dropDuplicates(["doc_id", "text"]))
 
