@@ -13,12 +13,10 @@ ZONES: dict[str, str] = {"1": "East", "2": "West", "3": "North", "4": "South"}
 
 
 def zone_code(zone: str | int | None) -> str | None:
-    """The zone code for a zone given by code or by name ('East' and 1 give '1'); other values pass through."""
+    """The zone code for a zone given by code or by name ('East' and 1 give '1'); case and spaces count, and other values pass through."""
     if zone is None:
         return None
-    text = str(zone)
-    by_name = {name.lower(): code for code, name in ZONES.items()}
-    return by_name.get(text.strip().lower(), text)
+    return {name: code for code, name in ZONES.items()}.get(str(zone), str(zone))
 
 
 # Subject taught (survey Q1, exact text) to subject group of the confidence matrix.

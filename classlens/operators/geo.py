@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from classlens.functions.lookups import HIGH_CUTOFF, MEDIUM_CUTOFF, TIER_STYLE, ZONES
 from classlens.functions.mapping import lookup
-from classlens.session import dimension
 
 
 def tier_of(usage: Column, mean: Column, high: float = HIGH_CUTOFF, medium: float = MEDIUM_CUTOFF) -> Column:
@@ -42,7 +41,7 @@ def usable_locations(locations: DataFrame) -> DataFrame:
 
 def locate_schools(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Adds latitude and longitude by exact school name; rows without a usable location drop."""
-    return rows.join(dimension(usable_locations(locations)), "school_name", "inner")
+    return rows.join(usable_locations(locations), "school_name", "inner")
 
 
 def usage_map_points(usage: DataFrame, locations: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def label_zones(df: DataFrame, zones: dict[str, str] = ZONES) -> DataFrame:
 
 def school_reference(schools: DataFrame, locations: DataFrame) -> DataFrame:
     """Each school with the coordinates of its exact name; null coordinates when none are usable."""
-    coords = dimension(usable_locations(locations))
+    coords = usable_locations(locations)
     return schools.select("school_code", "school_name", "zone_code").join(coords, "school_name", "left").select(
         "school_code", "school_name", "zone_code", "latitude", "longitude"
     )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classlens.operators.geo import usable_locations
-from classlens.session import dimension
 
 
 def school_name_variants(sessions: DataFrame, schools: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def school_name_variants(sessions: DataFrame, schools: DataFrame) -> DataFrame:
     )
     names = F.count(F.lit(1)).over(Window.partitionBy("school_code"))
     several = per_name.withColumn("_names", names).where(F.col("_names") >= 2).drop("_names")
-    current = dimension(schools.select("school_code", F.col("school_name").alias("_current")))
+    current = schools.select("school_code", F.col("school_name").alias("_current"))
     return (
         several.join(current, "school_code", "left")
         .select(
@@ -54,8 +53,8 @@ def unlocated_schools(sessions: DataFrame, locations: DataFrame) -> DataFrame:
     per_name = sessions.groupBy("school_name").agg(
         F.count_distinct("school_code").alias("school_codes"), F.count("session_id").alias("sessions")
     )
-    known = dimension(locations.select("school_name", F.lit(True).alias("_listed")))
-    usable = dimension(usable_locations(locations).select("school_name", F.lit(True).alias("_usable")))
+    known = locations.select("school_name", F.lit(True).alias("_listed"))
+    usable = usable_locations(locations).select("school_name", F.lit(True).alias("_usable"))
     reason = (
         F.when(F.col("school_name").isNull(), "no name")
         .when(F.col("_listed").isNull(), "no location")
@@ -120,7 +119,7 @@ def duplicate_survey_forms(answers: DataFrame) -> DataFrame:
     """Forms submitted more than once: same school, time and answers under different form ids.
 
     Each form (response_id) is reduced to a signature, the sorted list of its
-    (question_id, answer) pairs; forms are duplicates when school code,
+    question ids and answer digests; forms are duplicates when school code,
     submission time and signature are equal. One row per group of two or more
     forms with their count and smallest and largest form id. A form's list is
     bounded by its number of questions, so no group of rows is ever collected
@@ -129,7 +128,7 @@ def duplicate_survey_forms(answers: DataFrame) -> DataFrame:
     forms = answers.groupBy("response_id").agg(
         F.max("school_code").alias("school_code"),
         F.max("survey_ts").alias("survey_ts"),
-        F.sort_array(F.collect_list(F.struct("question_id", "answer"))).alias("_signature"),
+        F.sort_array(F.collect_list(F.struct("question_id", F.sha2("answer", 256).alias("answer")))).alias("_signature"),
     )
     return (
         forms.groupBy("school_code", "survey_ts", "_signature")
@@ -154,7 +153,7 @@ def school_attribute_drift(sessions: DataFrame, schools: DataFrame) -> DataFrame
     """
     attrs = ["zone_code", "cluster_code", "school_type"]
     variants = sessions.groupBy("school_code", *attrs).agg(F.count(F.lit(1)).alias("_rows"))
-    dim = dimension(schools.select("school_code", *[F.col(a).alias(f"_dim_{a}") for a in attrs]))
+    dim = schools.select("school_code", *[F.col(a).alias(f"_dim_{a}") for a in attrs])
     compared = variants.join(dim, "school_code", "inner")
 
     def differing(a):

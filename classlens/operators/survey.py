@@ -1,7 +1,7 @@
 """Survey answers: the page's search, subject/confidence pairing and the confidence matrix.
 
-Answers join the school dimension by exact code as a size-checked broadcast,
-so the large answers table is never shuffled for the lookup. Pairing joins
+Answers join the school dimension by exact code (380 rows, which
+Spark broadcasts by its size, so the answers are not shuffled for the lookup). Pairing joins
 subject answers to confidence answers of the same school name and submission
 time. Where only means are needed, pairs are never materialised: each side is
 first reduced to counts and sums per (school, time), and the pair totals are
@@ -28,15 +28,16 @@ from classlens.functions.lookups import (
 from classlens.functions.mapping import lookup
 from classlens.functions.numbers import minutes_any, rating_value
 from classlens.operators.filters import filter_questions, filter_survey_dates, filter_survey_scope
-from classlens.session import dimension
 
 SEARCH_COLUMNS = ["answer_id", "school_code", "school_name", "survey_ts", "question_id", "answer"]
 PAIR_KEY = ["school_name", "survey_ts"]
+# Subject answers of one school and time that one task pairs up.
+SLOT_ROWS = 1000
 
 
 def with_schools(answers: DataFrame, schools: DataFrame) -> DataFrame:
     """Answers of known schools with the school's name and zone; null or unknown codes drop."""
-    dim = dimension(schools.select("school_code", F.col("school_name"), F.col("zone_code")))
+    dim = schools.select("school_code", F.col("school_name"), F.col("zone_code"))
     return answers.join(dim, "school_code", "inner")
 
 
@@ -77,6 +78,20 @@ def _side(search: DataFrame, question: str, id_name: str, value_name: str) -> Da
     )
 
 
+def _paired(subjects: DataFrame, ratings: DataFrame) -> DataFrame:
+    """All pairs of equal school name and time; a slot with many subject answers is spread over several tasks.
+
+    The subject answers of a busy slot are dealt into parts by their id, and
+    its ratings are copied to each part.
+    """
+    sizes = subjects.groupBy(*PAIR_KEY).agg(F.ceil(F.count(F.lit(1)) / SLOT_ROWS).cast("int").alias("_parts"))
+    busy = sizes.where(F.col("_parts") > 1)
+    parts = F.coalesce("_parts", F.lit(1))
+    left = subjects.join(busy, PAIR_KEY, "left").withColumn("_part", F.pmod(F.xxhash64("subject_answer_id"), parts).cast("int"))
+    right = ratings.join(busy, PAIR_KEY, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_parts").join(right.drop("_parts"), [*PAIR_KEY, "_part"], "inner").drop("_part")
+
+
 def pair_answers(search: DataFrame, left: str = SUBJECT_QUESTION, right: str = CONFIDENCE_QUESTION) -> DataFrame:
     """Every (subject, confidence) answer pair with equal school name and submission time.
 
@@ -85,22 +100,26 @@ def pair_answers(search: DataFrame, left: str = SUBJECT_QUESTION, right: str = C
     """
     subjects = _side(search, left, "subject_answer_id", "subject")
     ratings = _side(search, right, "confidence_answer_id", "confidence")
-    return subjects.join(ratings, PAIR_KEY, "inner").select(
-        "subject_answer_id", "confidence_answer_id", *PAIR_KEY, "subject", "confidence"
-    )
+    return _paired(subjects, ratings).select("subject_answer_id", "confidence_answer_id", *PAIR_KEY, "subject", "confidence")
 
 
-def numeric_answers(pairs: DataFrame, column: str = "confidence") -> DataFrame:
-    """Pairs whose rating text is a finite decimal number, with the rating as a double."""
-    return pairs.withColumn(column, rating_value(F.col(column))).where(F.col(column).isNotNull())
+def numeric_ratings(ratings: DataFrame, column: str = "confidence") -> DataFrame:
+    """Rows whose rating text is a finite decimal number, with the rating as a double."""
+    return ratings.withColumn(column, rating_value(F.col(column))).where(F.col(column).isNotNull())
 
 
-def group_subjects(pairs: DataFrame, mapping: dict[str, str] = SUBJECT_GROUPS) -> DataFrame:
-    """Adds subject_group by exact subject text; subjects outside the map drop."""
-    out = pairs.withColumn("subject_group", lookup(F.col("subject"), mapping)).where(
-        F.col("subject_group").isNotNull()
-    )
-    return out.select(
+def rated_pairs(search: DataFrame) -> DataFrame:
+    """Answer pairs with a numeric rating; each rating is read once, before the join."""
+    subjects = _side(search, SUBJECT_QUESTION, "subject_answer_id", "subject")
+    ratings = numeric_ratings(_side(search, CONFIDENCE_QUESTION, "confidence_answer_id", "confidence"))
+    return _paired(subjects, ratings).select("subject_answer_id", "confidence_answer_id", *PAIR_KEY, "subject", "confidence")
+
+
+def grouped_pairs(search: DataFrame, mapping: dict[str, str] = SUBJECT_GROUPS) -> DataFrame:
+    """Rated pairs with the group of their subject, by its exact text; subjects outside ``mapping`` drop before the join."""
+    subjects = _side(search, SUBJECT_QUESTION, "subject_answer_id", "subject").withColumn("subject_group", lookup(F.col("subject"), mapping))
+    ratings = numeric_ratings(_side(search, CONFIDENCE_QUESTION, "confidence_answer_id", "confidence"))
+    return _paired(subjects.where(F.col("subject_group").isNotNull()), ratings).select(
         "subject_answer_id", "confidence_answer_id", *PAIR_KEY, "subject", "subject_group", "confidence"
     )
 
@@ -190,7 +209,7 @@ def confidence_matrix(search: DataFrame, n_schools: int = 15) -> DataFrame:
 
 def orphan_survey_answers(answers: DataFrame, schools: DataFrame) -> DataFrame:
     """Answers whose school code is null or matches no school, per distinct code value."""
-    known = dimension(schools.select("school_code"))
+    known = schools.select("school_code")
     orphans = answers.join(known, "school_code", "left_anti")
     return (
         orphans.groupBy("school_code")

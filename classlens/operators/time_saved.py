@@ -9,19 +9,19 @@ locate the day holding it and its offset within that day, then running counts
 over that day's distinct times locate the time itself. Forms keyed in bulk at
 one timestamp collapse into one count, and only one day of one school's
 distinct times is ever ordered in one task. The median day and the threshold
-are one row per school name, and the names come from the size-checked school
-dimension, so both are joined as broadcasts and answer rows are never
-shuffled by school (the hot key).
+are one row per school name, small enough for Spark to broadcast them, so
+answer rows are not shuffled by school (the hot key).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classlens.functions.lookups import TIME_SAVED_QUESTION
 from classlens.functions.numbers import minutes_any, minutes_stated
 from classlens.operators.survey import with_schools
+from classlens.session import checkpointed
 
 
 def time_saved_answers(search: DataFrame, question: str = TIME_SAVED_QUESTION) -> DataFrame:
@@ -44,14 +44,15 @@ def minutes_strict(rows: DataFrame) -> DataFrame:
     return out.where(F.col("time_minutes").isNotNull())
 
 
-def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:
-    """Per ``key``, its lower median time: the ceil(n/2)-th smallest ``ts`` of its n rows (one row per key)."""
-    slots = (
-        rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-        .groupBy(key, ts)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_day", F.to_date(ts))
-    )
+def time_slots(rows: DataFrame, key: str, ts: str, *more: Column) -> DataFrame:
+    """Rows per ``key`` and time, kept in the shared work folder because the median needs them several times."""
+    timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    return checkpointed(timed.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_c"), *more))
+
+
+def median_thresholds(slots: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:
+    """Per ``key``, its lower median time: the ceil(n/2)-th smallest ``ts`` of the n rows that ``slots`` counts."""
+    slots = slots.select(key, ts, "_c", F.to_date(ts).alias("_day"))
     days = slots.groupBy(key, "_day").agg(F.sum("_c").alias("_c"))
     by_day = Window.partitionBy(key).orderBy("_day")
     days = days.select(
@@ -65,7 +66,7 @@ def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "surv
     median_day = days.where((F.col("_before") < target) & (F.col("_before") + F.col("_c") >= target)).select(
         key, "_day", (target - F.col("_before")).alias("_offset")
     )
-    day_slots = slots.join(F.broadcast(median_day), [key, "_day"], "inner")
+    day_slots = slots.join(median_day, [key, "_day"], "inner")
     by_time = Window.partitionBy(key).orderBy(ts)
     ranked = day_slots.select(
         key,
@@ -80,7 +81,7 @@ def median_thresholds(rows: DataFrame, key: str = "school_name", ts: str = "surv
 
 def median_split(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts") -> DataFrame:
     """Tags each row 'before' when its time is at or before its school's median time, else 'after'."""
-    cuts = F.broadcast(median_thresholds(rows, key, ts))
+    cuts = median_thresholds(time_slots(rows, key, ts), key, ts)
     tagged = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).join(cuts, key, "inner")
     tag = F.when(F.col(ts) <= F.col("median_cut"), "before").otherwise("after")
     return tagged.withColumn("tag", tag).drop("median_cut")
@@ -89,14 +90,14 @@ def median_split(rows: DataFrame, key: str = "school_name", ts: str = "survey_ts
 def before_after_minutes(strict_rows: DataFrame) -> DataFrame:
     """Mean strictly read minutes per school before and after its median time.
 
-    Schools lacking either side are absent. There is no cap on schools.
+    Schools lacking either side are absent. There is no cap on schools. The
+    answers are read once, into a count and a sum for each school and time.
     """
-    tagged = median_split(strict_rows)
-    minutes = F.col("time_minutes").cast("double")
-    out = tagged.groupBy(F.col("school_name").alias("school")).agg(
-        F.avg(F.when(F.col("tag") == "before", minutes)).alias("time_before"),
-        F.avg(F.when(F.col("tag") == "after", minutes)).alias("time_after"),
-    )
+    slots = time_slots(strict_rows, "school_name", "survey_ts", F.sum("time_minutes").alias("_minutes"))
+    tagged = slots.join(median_thresholds(slots), "school_name")
+    early = F.col("survey_ts") <= F.col("median_cut")
+    mean = lambda side: F.sum(F.when(side, F.col("_minutes").cast("double"))) / F.sum(F.when(side, F.col("_c")))
+    out = tagged.groupBy(F.col("school_name").alias("school")).agg(mean(early).alias("time_before"), mean(~early).alias("time_after"))
     return out.where(F.col("time_before").isNotNull() & F.col("time_after").isNotNull()).orderBy("school")
 
 

@@ -10,6 +10,8 @@ keyed by (group, teacher), which spreads a busy school over many partitions.
 
 from __future__ import annotations
 
+import datetime
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -247,3 +249,53 @@ def teacher_cohort_retention(sessions: DataFrame) -> DataFrame:
         .join(sizes, "cohort_month", "inner")
         .orderBy("cohort_month", "months_since")
     )
+
+
+def school_usage_change(sessions: DataFrame, schools: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
+    """Sessions and teachers of every school from ``start`` to ``end``, beside the equally long period before.
+
+    Sessions belong to the school with their exact code. ``returning_teachers``
+    used the product at the school in both periods. Schools without use have zeros.
+    """
+    before = start - (end - start) - datetime.timedelta(days=1)
+    day = F.to_date("ts")
+    rows = sessions.where(day.between(F.lit(before), F.lit(end))).select("school_code", "teacher_id", "session_id", (day >= F.lit(start)).alias("now"))
+    now = F.col("now")
+    teachers = rows.groupBy("school_code", "teacher_id").agg(
+        F.count(F.when(now, F.col("session_id"))).alias("sessions"),
+        F.count(F.when(~now, F.col("session_id"))).alias("previous_sessions"),
+        (F.max(now) & F.col("teacher_id").isNotNull()).cast("int").alias("now"),
+        (F.max(~now) & F.col("teacher_id").isNotNull()).cast("int").alias("earlier"),
+    )
+    totals = teachers.groupBy("school_code").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("previous_sessions").alias("previous_sessions"),
+        F.sum("now").alias("teachers"),
+        F.sum("earlier").alias("previous_teachers"),
+        F.sum(F.col("now") * F.col("earlier")).alias("returning_teachers"),
+    )
+    out = schools.select("school_code", "school_name", "zone_code").join(totals, "school_code", "left").fillna(0, totals.columns[1:])
+    change = (F.col("sessions") - F.col("previous_sessions")).alias("change")
+    return out.select("school_code", "school_name", "zone_code", "sessions", "previous_sessions", change, "teachers", "previous_teachers", "returning_teachers")
+
+
+def school_adoption_rate(sessions: DataFrame, postings: DataFrame, schools: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
+    """Share of each school's posted teachers who used the product there from ``start`` to ``end``.
+
+    A posting counts if it covers a day of the period; a missing date leaves
+    its side open. ``unlisted_users`` used the product at the school without
+    such a posting. The rate is null for schools without teachers.
+    """
+    begun = F.coalesce(F.col("start_date") <= F.lit(end), F.lit(True))
+    running = F.coalesce(F.col("end_date") >= F.lit(start), F.lit(True))
+    posted = postings.where(begun & running & F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(True)))
+    used = sessions.where(F.to_date("ts").between(F.lit(start), F.lit(end)))
+    one = lambda rows, listed: rows.where("teacher_id is not null").select("school_code", "teacher_id", F.lit(listed).alias("listed"), F.lit(1 - listed).alias("uses"))
+    teachers = one(posted, 1).unionByName(one(used, 0)).groupBy("school_code", "teacher_id").agg(F.max("listed").alias("listed"), F.max("uses").alias("uses"))
+    totals = teachers.groupBy("school_code").agg(
+        F.sum("listed").alias("teachers"),
+        F.sum(F.col("listed") * F.col("uses")).alias("active_teachers"),
+        F.sum((1 - F.col("listed")) * F.col("uses")).alias("unlisted_users"),
+    )
+    out = schools.select("school_code", "school_name", "zone_code").join(totals, "school_code", "left").fillna(0, totals.columns[1:])
+    return out.withColumn("adoption_rate", F.when(F.col("teachers") > 0, F.col("active_teachers") / F.col("teachers")))

@@ -2,14 +2,16 @@
 
 A tables folder holds one Parquet dataset per table, named
 ``<table>.parquet``: ``analysis_sessions``, ``survey_answers``, ``schools``
-and ``school_locations``.
+and ``school_locations``. Instead of a folder, jobs also take
+``store:<folder>``, which holds the tables that the load jobs committed under
+the same names, and ``catalog:<schema>``, a schema of the catalogue.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.sources.loader import load_answers, load_locations, load_schools, load_sessions
+from classlens.sources.loader import CATALOG, STORE, load_answers, load_locations, load_postings, load_schools, load_sessions
 
 # Default scope of the usage reports: the East zone over the autumn term.
 REPORT_ZONE = "1"
@@ -21,6 +23,11 @@ SURVEY_START, SURVEY_END = "2024-09-02", "2025-03-31"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a table lies: a Parquet dataset, a committed table (``store:<folder>``) or a catalogue table (``catalog:<schema>``)."""
+    if tables_dir.startswith(STORE):
+        return f"{tables_dir.rstrip('/')}/{name}"
+    if tables_dir.startswith(CATALOG):
+        return f"{tables_dir}.{name}"
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -38,3 +45,7 @@ def schools(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_locations(spark, table_path(tables_dir, "school_locations"))
+
+
+def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_postings(spark, table_path(tables_dir, "staff_postings"))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classlens.operators import feeds, geo, usage
 from classlens.plans import inputs
-from classlens.session import work_path
+from classlens.session import checkpointed, work_path
 from classlens.sources import schemas, sinks, table_store
-from classlens.sources.loader import load_answers, load_sessions
+from classlens.sources.loader import check_every_file, load_answers, load_sessions
 
 
 def ingest_analysis_sessions(
@@ -30,6 +30,8 @@ def ingest_analysis_sessions(
     row group covers a narrow time range and date filters skip most of them.
     """
     source = load_sessions(spark, inputs.table_path(tables_dir, "analysis_sessions"), fmt=fmt)
+    if fmt == "parquet":
+        check_every_file(source, schemas.SESSIONS_REQUIRED)
     target = table or work_path(spark, "sessions")
     table_store.write_table(source.sortWithinPartitions("ts"), target)
     return table_store.read_table(spark, target, schemas.SESSIONS)
@@ -47,6 +49,8 @@ def ingest_survey_answers(
     filters skip most row groups.
     """
     source = load_answers(spark, inputs.table_path(tables_dir, "survey_answers"), fmt=fmt)
+    if fmt == "parquet":
+        check_every_file(source, schemas.ANSWERS_REQUIRED)
     target = table or work_path(spark, "survey_answers")
     table_store.write_table(source.sortWithinPartitions("survey_ts"), target)
     return table_store.read_table(spark, target, schemas.ANSWERS)
@@ -65,7 +69,7 @@ def load_school_reference(spark: SparkSession, tables_dir: str, table: str | Non
 
 def chat_usage_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The chat assistant's data feed: writes JSON lines in rank order and returns (rank, record)."""
-    records = feeds.usage_json_records(usage.school_usage_all_time(inputs.sessions(spark, tables_dir)))
+    records = checkpointed(feeds.usage_json_records(usage.school_usage_all_time(inputs.sessions(spark, tables_dir))))
     target = folder or work_path(spark, "chat_usage_feed")
     sinks.write_json_lines(records, target)
     return records

@@ -124,7 +124,7 @@ def numeric_answers(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Pairs with a numeric confidence rating."""
-    return survey.numeric_answers(pair_answers(spark, tables_dir, zone, start, end, whole_end_day))
+    return survey.rated_pairs(_scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day))
 
 
 def group_subjects(
@@ -136,7 +136,7 @@ def group_subjects(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Numerically rated pairs with their subject group."""
-    return survey.group_subjects(numeric_answers(spark, tables_dir, zone, start, end, whole_end_day))
+    return survey.grouped_pairs(_scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day))
 
 
 def first_n_schools(
@@ -156,7 +156,7 @@ def first_n_schools(
     search = _scoped(spark, tables_dir, PAIR_QUESTIONS, zone, start, end, whole_end_day)
     names = F.broadcast(survey.first_names(survey.rated_pair_totals(search), n))
     chosen = search.join(names, "school_name", "left_semi")
-    return survey.group_subjects(survey.numeric_answers(survey.pair_answers(chosen)))
+    return survey.grouped_pairs(chosen)
 
 
 def confidence_matrix(
@@ -335,9 +335,9 @@ def keyword_matches(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Challenge answers holding each of the top words as a whole word."""
-    words = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day).orderBy("rank").limit(n_words)
+    words = top_words(spark, tables_dir, n_words, zone, start, end, whole_end_day)
     answers = _challenges(spark, tables_dir, zone, start, end, whole_end_day)
-    return feedback.keyword_matches(answers, words, n_words).select("word", "answer_id", "answer")
+    return feedback.keyword_matches(answers, words).select("word", "answer_id", "answer")
 
 
 def highlight_keyword(
@@ -350,8 +350,8 @@ def highlight_keyword(
     whole_end_day: bool = False,
 ) -> DataFrame:
     """Matched answers with each whole-word occurrence of the word in bold."""
-    words = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day).orderBy("rank").limit(n_words)
-    matches = feedback.keyword_matches(_challenges(spark, tables_dir, zone, start, end, whole_end_day), words, n_words)
+    words = top_words(spark, tables_dir, n_words, zone, start, end, whole_end_day)
+    matches = feedback.keyword_matches(_challenges(spark, tables_dir, zone, start, end, whole_end_day), words)
     return feedback.highlight_keyword(matches).select("word", "answer_id", "excerpt")
 
 
@@ -367,7 +367,7 @@ def feedback_excerpts(
 ) -> DataFrame:
     """Up to ten highlighted excerpts for each of the five top words."""
     answers = _challenges(spark, tables_dir, zone, start, end, whole_end_day)
-    top = top_words(spark, tables_dir, 20, zone, start, end, whole_end_day)
+    top = top_words(spark, tables_dir, n_words, zone, start, end, whole_end_day)
     return feedback.feedback_excerpts(answers, top, n_words, per_word)
 
 

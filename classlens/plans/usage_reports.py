@@ -7,6 +7,8 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,3 +309,15 @@ def school_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def teacher_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teachers active in each month after their first, per first-session month."""
     return usage.teacher_cohort_retention(inputs.sessions(spark, tables_dir))
+
+
+def school_usage_change(spark: SparkSession, tables_dir: str, start: str = USAGE_START, end: str = USAGE_END) -> DataFrame:
+    """How each school's usage moved against the equally long period before."""
+    days = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
+    return usage.school_usage_change(inputs.sessions(spark, tables_dir), inputs.schools(spark, tables_dir), *days)
+
+
+def school_adoption_rate(spark: SparkSession, tables_dir: str, start: str = USAGE_START, end: str = USAGE_END) -> DataFrame:
+    """Share of each school's teachers who used the product in the period."""
+    days = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
+    return usage.school_adoption_rate(inputs.sessions(spark, tables_dir), inputs.postings(spark, tables_dir), inputs.schools(spark, tables_dir), *days)

@@ -1,17 +1,10 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and results kept in it."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that joins send whole to every task, unless the
-# session sets spark.classlens.maxBroadcastRows. The school dimension and the
-# location table hold a few hundred rows.
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_ROWS_CONF = "spark.classlens.maxBroadcastRows"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,20 +31,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_root(df.sparkSession) + "/classlens/rdd-checkpoints")
     return df.checkpoint(eager=True)
-
-
-def dimension(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    ``max_rows`` defaults to the session setting spark.classlens.maxBroadcastRows,
-    else ``MAX_BROADCAST_ROWS``.
-
-    The row count is checked with one small job that stops after
-    ``max_rows + 1`` rows. A larger table is returned unmarked, which leaves
-    the join strategy to Spark's own size estimates and adaptive execution (a
-    shuffle join for a table that is actually large).
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

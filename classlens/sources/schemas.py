@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -66,3 +67,14 @@ LOCATIONS = StructType(
     ]
 )
 LOCATIONS_REQUIRED = ("school_name", "latitude", "longitude")
+
+# The staff list: which teacher is posted to which school, and when.
+POSTINGS = StructType(
+    [
+        StructField("posting_id", LongType()),
+        StructField("teacher_id", S),
+        StructField("school_code", S),
+        StructField("start_date", DateType()),
+        StructField("end_date", DateType()),
+    ]
+)

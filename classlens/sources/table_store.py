@@ -19,14 +19,14 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, format STRING"
+_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, format STRING, number BIGINT"
 
 
 def new_version() -> str:
-    """A version id that sorts in time order."""
+    """A unique version id; the time in it only helps people who look at the folder."""
     now = dt.datetime.now(dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -37,8 +37,10 @@ def data_path(path: str, version: str) -> str:
 
 def commit(spark: SparkSession, path: str, version: str, fmt: str = "parquet") -> None:
     """Append the commit line that makes ``version`` visible to readers."""
+    newest = _newest(spark, path)
+    number = (newest["number"] if newest else 0) + 1
     line = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fmt)], _COMMIT_SCHEMA
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fmt, number)], _COMMIT_SCHEMA
     )
     line.coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/commits")
 
@@ -54,14 +56,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version of the table at ``path``, or None when nothing is committed."""
+def _newest(spark: SparkSession, path: str) -> Row | None:
+    """Number and version of the newest commit. Commits are numbered in order, so clocks of different hosts don't matter."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{path.rstrip('/')}/commits")
-        row = commits.agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"] if row else None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max(F.struct(F.coalesce("number", F.lit(0)).alias("number"), "version")).alias("newest")).first()["newest"]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Newest committed version of the table at ``path``, or None when nothing is committed."""
+    newest = _newest(spark, path)
+    return newest["version"] if newest else None
 
 
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:

@@ -125,14 +125,14 @@ def test_pairs_multiply_within_a_time_slot(spark):
     t = D(2024, 10, 1)
     s = _answers(spark, [(1, "A", t, "Q1", "Art"), (2, "A", t, "Q1", "ICT"), (3, "A", t, "Q7", "4"), (4, "A", t, "Q7", "n/a")])
     assert survey.pair_answers(s).count() == 4
-    grouped = survey.group_subjects(survey.numeric_answers(survey.pair_answers(s)))
+    grouped = survey.grouped_pairs(s)
     assert sorted((r["subject_group"], r["confidence"]) for r in grouped.collect()) == [("Arts", 4.0), ("Tech", 4.0)]
 
 
 def test_subject_groups_are_exact(spark):
     t = D(2024, 10, 1)
     s = _answers(spark, [(1, "A", t, "Q1", "Art"), (2, "A", t, "Q1", "art"), (3, "A", t, "Q1", "History"), (4, "A", t, "Q7", "3")])
-    grouped = survey.group_subjects(survey.numeric_answers(survey.pair_answers(s)))
+    grouped = survey.grouped_pairs(s)
     assert [r["subject"] for r in grouped.collect()] == ["Art"]
 
 
@@ -157,7 +157,7 @@ def test_matrix_means_equal_means_over_materialised_pairs(spark):
             (4, "A", t1, "Q7", "2"), (5, "A", t1, "Q7", "5"), (6, "A", t2, "Q1", "Malay"), (7, "A", t2, "Q7", "4.5"),
         ],
     )
-    pairs = survey.group_subjects(survey.numeric_answers(survey.pair_answers(s)))
+    pairs = survey.grouped_pairs(s)
     want = {(r[0], r[1]): (r[2], r[3]) for r in pairs.groupBy("school_name", "subject_group").agg(F.count("*"), F.avg("confidence")).collect()}
     got = {(r[0], r[1]): (r[2], r[3]) for r in survey.confidence_by_school_subject(s).collect()}
     assert got == want
@@ -281,7 +281,7 @@ def test_pair_totals_match_materialised_pairs_on_random_forms(spark):
             value = rng.choice(subjects if question == "Q1" else ratings)
             rows.append((answer_id, school, rng.choice(times), question, value))
     s = _answers(spark, rows)
-    pairs = survey.group_subjects(survey.numeric_answers(survey.pair_answers(s)))
+    pairs = survey.grouped_pairs(s)
     want = {
         (r[0], r[1]): (r[2], r[3])
         for r in pairs.groupBy("school_name", "subject_group").agg(F.count("*"), F.avg("confidence")).collect()

@@ -45,18 +45,6 @@ def python_lenient(text: str | None) -> float:
     return float(found.group(0)) if found else 0.0
 
 
-def python_strict(text: str | None):
-    if text is None:
-        return None
-    answer = text.strip().lower()
-    if "min" not in answer:
-        return None
-    try:
-        return int(answer.split()[0])
-    except (ValueError, IndexError):
-        return None
-
-
 def _frame(spark, texts):
     return spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
 
@@ -68,13 +56,22 @@ def test_feedback_words_follow_python_split(spark):
         assert r["w"] == python_words(texts[r["i"]]), repr(texts[r["i"]])
 
 
-def test_minute_readers_follow_python(spark):
+def test_any_minutes_follow_python(spark):
     texts = random_texts(2) + [None]
-    df = _frame(spark, texts).select("i", minutes_any(F.col("t")).alias("a"), minutes_stated(F.col("t")).alias("s"))
-    for r in df.collect():
-        text = texts[r["i"]]
-        assert r["a"] == python_lenient(text), repr(text)
-        assert r["s"] == python_strict(text), repr(text)
+    for r in _frame(spark, texts).select("i", minutes_any(F.col("t")).alias("a")).collect():
+        assert r["a"] == python_lenient(texts[r["i"]]), repr(texts[r["i"]])
+
+
+STATED = {
+    "15 min": 15, "  20 MINUTES saved": 20, "-5 min": -5, "+7 min": 7, "0 min": 0,
+    "20min": None, "1.5 min": None, "about 10 min": None, "15": None, "1 hour": None, "min": None, "": None,
+}
+
+
+def test_stated_minutes(spark):
+    texts = [*STATED, None]
+    for r in _frame(spark, texts).select("i", minutes_stated(F.col("t")).alias("s")).collect():
+        assert r["s"] == STATED.get(texts[r["i"]]), repr(texts[r["i"]])
 
 
 @pytest.mark.parametrize("word", ["time", "min", "x", "15"])

@@ -146,19 +146,6 @@ def test_no_report_plan_leaves_the_jvm(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
 
 
-def test_dimension_hint_respects_the_session_limit(spark):
-    from classlens.plans import inputs
-    from classlens.session import dimension
-
-    schools = inputs.schools(spark, data_dir("sf0.001"))
-    assert "broadcast" in _plan(dimension(schools).join(schools, "school_code")).lower()
-    spark.conf.set("spark.classlens.maxBroadcastRows", "10")
-    try:
-        assert dimension(schools) is schools
-    finally:
-        spark.conf.unset("spark.classlens.maxBroadcastRows")
-
-
 def test_table_without_commits_is_absent(spark, tmp_path):
     path = str(tmp_path / "t")
     # Data written by a job that stopped before its first commit line.
