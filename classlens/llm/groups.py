@@ -1,8 +1,10 @@
-"""Connected groups of linked items, and rows grouped by key within a task."""
+"""Connected groups of linked items, rows grouped by key within a task, and models fitted in one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +64,17 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def fitted_in_task(examples: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """What ``fit`` makes of all rows of ``examples``, worked out in one task; only the result comes to the driver.
+
+    The caller bounds the number of examples.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := [b for b in batches if b.num_rows]:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(rows)))], pa.binary())], names=["model"])
+
+    found = examples.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else None

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from classlens.llm.groups import fitted_in_task
 from classlens.llm.text_arrays import mixed, text_slices, words_of
 
 FEATURE_BITS = 18
@@ -107,8 +108,8 @@ def fitted(rows: list[np.ndarray], labels: np.ndarray) -> QualityModel:
 def fit_quality(examples: DataFrame, text: str = "text", label: str = "label") -> QualityModel:
     """A model fitted on ``examples``, whose labels are 0 and 1; rows with other labels are left out.
 
-    The examples' features come to the driver, so the caller bounds their
-    number, as ``labelled_sample`` does.
+    One task fits the model, so the caller bounds the number of examples, as
+    ``labelled_sample`` does.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +121,14 @@ def fit_quality(examples: DataFrame, text: str = "text", label: str = "label") -
                 yield pa.RecordBatch.from_arrays([part.column(1), pa.array(sets, pa.binary())], names=["label", "features"])
 
     chosen = examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    rows = sorted((bytes(r.features), r.label) for r in chosen.mapInArrow(features, "label int, features binary").collect())
-    order = np.random.default_rng(1).permutation(len(rows))
-    return fitted([np.frombuffer(rows[i][0], "<i4").astype(np.int64) for i in order], np.array([rows[i][1] for i in order], dtype=np.int64))
+
+    def fit(examples: pa.Table) -> QualityModel:
+        rows = sorted(zip(examples["features"].to_pylist(), examples["label"].to_pylist()))
+        order = np.random.default_rng(1).permutation(len(rows))
+        return fitted([np.frombuffer(rows[i][0], "<i4").astype(np.int64) for i in order], np.array([rows[i][1] for i in order], dtype=np.int64))
+
+    model = fitted_in_task(chosen.mapInArrow(features, "label int, features binary"), fit)
+    return model or fitted([], np.empty(0, np.int64))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:

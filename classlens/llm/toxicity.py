@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from classlens.llm.groups import fitted_in_task
 from classlens.llm.text_arrays import mixed, text_slices, words_of
 
 #: Telling terms in the index, at most.
@@ -133,7 +134,7 @@ class ExampleIndex:
 def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "label", id_column: str = "doc_id") -> ExampleIndex:
     """An index of ``examples``, whose labels are 0 and 1; rows with other labels are left out.
 
-    The examples' term hashes come to the driver, so the caller bounds their number.
+    One task builds the index, so the caller bounds the number of examples.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,10 +146,14 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "label",
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array([s.tobytes() for s in sets], pa.binary())], names=["label", "id", "terms"])
 
     chosen = examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(id_column).cast("long").alias("id"))
-    rows = chosen.where("label in (0, 1)").mapInArrow(terms, "label int, id bigint, terms binary").collect()
-    rows.sort(key=lambda r: (r.id is None, r.id, r.label))
-    ids = np.array([-1 if r.id is None else r.id for r in rows], dtype=np.int64)
-    return ExampleIndex([np.frombuffer(r.terms, np.uint64) for r in rows], np.array([r.label for r in rows], dtype=np.int64), ids)
+
+    def fit(examples: pa.Table) -> ExampleIndex:
+        examples = examples.sort_by([("id", "ascending"), ("label", "ascending")])
+        found = [np.frombuffer(t, np.uint64) for t in examples["terms"].to_pylist()]
+        return ExampleIndex(found, examples["label"].to_numpy().astype(np.int64), examples["id"].fill_null(-1).to_numpy())
+
+    index = fitted_in_task(chosen.where("label in (0, 1)").mapInArrow(terms, "label int, id bigint, terms binary"), fit)
+    return index or ExampleIndex([], np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
