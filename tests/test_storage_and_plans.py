@@ -94,7 +94,7 @@ PLAN_QUERIES = [
     (survey_reports.survey_search, "survey_answers"),
     (survey_reports.feedback_excerpts, "survey_answers"),
     (survey_reports.confidence_matrix, "survey_answers"),
-    (survey_reports.before_after_minutes, "survey_answers"),
+    (survey_reports.avg_time_saved, "survey_answers"),
 ]
 
 
