@@ -60,6 +60,8 @@ TIER_STYLE: dict[str, tuple[str, int]] = {
 # Survey question ids the reports read.
 SUBJECT_QUESTION = "Q1"
 TIME_SAVED_QUESTION = "Q4"
+PROFILE_QUESTION = "Q5"
+KNOWLEDGE_QUESTION = "Q6"
 CONFIDENCE_QUESTION = "Q7"
 CHALLENGES_QUESTION = "Q8"
 

@@ -11,12 +11,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.operators import feeds, geo, usage
-from classlens.plans import inputs
+from classlens.operators import conform, feeds, geo, usage
+from classlens.plans import inputs, survey_reports, usage_reports
 from classlens.session import checkpointed, work_path
 from classlens.sources import schemas, sinks, table_store
 from classlens.sources.loader import check_every_file, load_answers, load_sessions
 
+#: Reports that a refresh rebuilds from the stored tables.
+REPORT_TABLES = {
+    "filter_choices": usage_reports.filter_choices,
+    "school_usage_all_time": usage_reports.school_usage_all_time,
+    "all_zone_usage_tiers": usage_reports.all_zone_usage_tiers,
+    "confidence_by_school_subject": survey_reports.confidence_by_school_subject,
+    "time_saved_by_zone": survey_reports.time_saved_by_zone,
+    "word_frequencies_by_zone": survey_reports.word_frequencies_by_zone,
+}
+
+
+def delivered_sessions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The delivered session rows; fails if any file lacks a required column."""
+    source = load_sessions(spark, inputs.table_path(tables_dir, "analysis_sessions"), fmt=fmt)
+    if fmt == "parquet":
+        check_every_file(source, schemas.SESSIONS_REQUIRED)
+    return source
+
+
+def delivered_answers(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The delivered answer rows; fails if any file lacks a required column."""
+    source = load_answers(spark, inputs.table_path(tables_dir, "survey_answers"), fmt=fmt)
+    if fmt == "parquet":
+        check_every_file(source, schemas.ANSWERS_REQUIRED)
+    return source
+
+
+def delivered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The school dimension with coordinates; fails if a code or a located name occurs twice."""
+    schools, locations = inputs.schools(spark, tables_dir), inputs.locations(spark, tables_dir)
+    geo.assert_unique(schools, "school_code", "schools")
+    geo.assert_unique(locations, "school_name", "school_locations")
+    return geo.school_reference(schools, locations)
+
 
 def ingest_analysis_sessions(
     spark: SparkSession,
@@ -29,9 +63,7 @@ def ingest_analysis_sessions(
     Rows are sorted by ts within each write task (no shuffle), so each Parquet
     row group covers a narrow time range and date filters skip most of them.
     """
-    source = load_sessions(spark, inputs.table_path(tables_dir, "analysis_sessions"), fmt=fmt)
-    if fmt == "parquet":
-        check_every_file(source, schemas.SESSIONS_REQUIRED)
+    source = delivered_sessions(spark, tables_dir, fmt)
     target = table or work_path(spark, "sessions")
     table_store.write_table(source.sortWithinPartitions("ts"), target)
     return table_store.read_table(spark, target, schemas.SESSIONS)
@@ -48,9 +80,7 @@ def ingest_survey_answers(
     Rows are sorted by survey_ts within each write task (no shuffle), so date
     filters skip most row groups.
     """
-    source = load_answers(spark, inputs.table_path(tables_dir, "survey_answers"), fmt=fmt)
-    if fmt == "parquet":
-        check_every_file(source, schemas.ANSWERS_REQUIRED)
+    source = delivered_answers(spark, tables_dir, fmt)
     target = table or work_path(spark, "survey_answers")
     table_store.write_table(source.sortWithinPartitions("survey_ts"), target)
     return table_store.read_table(spark, target, schemas.ANSWERS)
@@ -58,12 +88,9 @@ def ingest_survey_answers(
 
 def load_school_reference(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The school dimension with coordinates by exact name, after checking both keys are unique."""
-    schools = inputs.schools(spark, tables_dir)
-    locations = inputs.locations(spark, tables_dir)
-    geo.assert_unique(schools, "school_code", "schools")
-    geo.assert_unique(locations, "school_name", "school_locations")
+    source = delivered_schools(spark, tables_dir)
     target = table or work_path(spark, "school_reference")
-    table_store.write_table(geo.school_reference(schools, locations), target)
+    table_store.write_table(source, target)
     return table_store.read_table(spark, target)
 
 
@@ -73,3 +100,38 @@ def chat_usage_feed(spark: SparkSession, tables_dir: str, folder: str | None = N
     target = folder or work_path(spark, "chat_usage_feed")
     sinks.write_json_lines(records, target)
     return records
+
+
+def conformed_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every session once with its school's current attributes; unusable rows go to a quarantine table."""
+    schools = inputs.schools(spark, tables_dir)
+    judged = conform.with_fault(inputs.sessions(spark, tables_dir), schools)
+    target = folder or work_path(spark, "conformed_sessions")
+    table_store.write_table(judged.where("reason is not null"), f"{target}/quarantine")
+    usable = judged.where("reason is null").drop("reason")
+    table_store.write_table(conform.conformed_sessions(usable, schools), f"{target}/sessions")
+    return table_store.read_table(spark, f"{target}/sessions")
+
+
+def refresh_report_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store all deliveries as tables, rebuild the report tables from them, and list the row count of each.
+
+    All deliveries are checked before the first table changes, so a refused one
+    leaves every table as it was. Other jobs read the stored tables as
+    ``store:<folder>``; each report lies in ``<folder>/<its name>``.
+    """
+    target = folder or work_path(spark, "report_tables")
+    deliveries = {
+        "sessions": ("analysis_sessions", delivered_sessions(spark, tables_dir).sortWithinPartitions("ts")),
+        "answers": ("survey_answers", delivered_answers(spark, tables_dir).sortWithinPartitions("survey_ts")),
+        "schools": ("schools", delivered_schools(spark, tables_dir)),
+    }
+    written = []
+    for name, (place, rows) in deliveries.items():
+        table_store.write_table(rows, f"{target}/{place}")
+        written.append((name, "stored", place))
+    for name, report in REPORT_TABLES.items():
+        table_store.write_table(report(spark, f"store:{target}"), f"{target}/{name}")
+        written.append((name, "report", name))
+    counts = [(name, layer, table_store.read_table(spark, f"{target}/{place}").count()) for name, layer, place in written]
+    return spark.createDataFrame(counts, "table_name string, layer string, rows bigint")

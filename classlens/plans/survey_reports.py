@@ -20,7 +20,7 @@ from classlens.functions.lookups import (
     SUBJECT_QUESTION,
     TIME_SAVED_QUESTION,
 )
-from classlens.operators import feedback, filters, quality, survey, time_saved
+from classlens.operators import feedback, filters, outcomes, quality, survey, time_saved
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
 from classlens.session import checkpointed
@@ -439,3 +439,8 @@ def duplicate_survey_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_survey_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responding schools, forms, answers, mean confidence and mean minutes saved per zone."""
     return survey.zone_survey_summary(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))
+
+
+def teacher_profile_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean knowledge, confidence and minutes saved per teacher profile, over all time."""
+    return outcomes.teacher_profile_outcomes(inputs.answers(spark, tables_dir))

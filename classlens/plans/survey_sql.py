@@ -293,3 +293,32 @@ SELECT s.zone_code, CAST(count(DISTINCT a.school_code) AS BIGINT) AS schools,
 FROM survey_answers a JOIN schools s ON a.school_code = s.school_code
 GROUP BY s.zone_code
 """
+
+
+def _mean_rating(question: str) -> str:
+    value = f"TRY_CAST(nullif(regexp_extract(a.answer, {_RATING}, 1), '') AS DOUBLE)"
+    return f"avg({value}) FILTER (a.question_id = '{question}' AND isfinite({value}))"
+
+_MEAN_MINUTES = f"avg({_lenient('a.answer')}) FILTER (a.question_id = 'Q4')"
+
+# Usage and survey results of every school.
+SCHOOL_USAGE_OUTCOMES = f"""
+SELECT s.school_code, s.school_name, s.zone_code,
+       coalesce(u.total_usage, 0) AS total_usage, coalesce(u.unique_users, 0) AS unique_users,
+       coalesce(v.forms, 0) AS forms, v.mean_minutes_saved, v.mean_knowledge, v.mean_confidence
+FROM schools s
+LEFT JOIN (SELECT school_code, count(session_id) AS total_usage, count(DISTINCT teacher_id) AS unique_users
+           FROM analysis_sessions GROUP BY school_code) u ON u.school_code = s.school_code
+LEFT JOIN (SELECT school_code, count(DISTINCT response_id) AS forms, {_MEAN_MINUTES} AS mean_minutes_saved,
+                  {_mean_rating("Q6")} AS mean_knowledge, {_mean_rating("Q7")} AS mean_confidence
+           FROM survey_answers a GROUP BY school_code) v ON v.school_code = s.school_code
+"""
+
+# Survey results of the forms of each profile.
+TEACHER_PROFILE_OUTCOMES = f"""
+SELECT p.profile, count(DISTINCT a.response_id) AS forms, {_mean_rating("Q6")} AS mean_knowledge,
+       {_mean_rating("Q7")} AS mean_confidence, {_MEAN_MINUTES} AS mean_minutes_saved
+FROM (SELECT DISTINCT response_id, answer AS profile FROM survey_answers WHERE question_id = 'Q5' AND answer IS NOT NULL) p
+JOIN survey_answers a ON a.response_id = p.response_id
+GROUP BY p.profile
+"""

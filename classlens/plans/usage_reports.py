@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classlens.functions.dates import DateLike
 from classlens.functions.lookups import ZONES
-from classlens.operators import filters, geo, quality, ranking, usage
+from classlens.operators import filters, geo, outcomes, quality, ranking, usage
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_CLUSTER, REPORT_SCHOOL_TYPE, REPORT_ZONE, USAGE_END, USAGE_START
 
@@ -321,3 +321,8 @@ def school_adoption_rate(spark: SparkSession, tables_dir: str, start: str = USAG
     """Share of each school's teachers who used the product in the period."""
     days = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
     return usage.school_adoption_rate(inputs.sessions(spark, tables_dir), inputs.postings(spark, tables_dir), inputs.schools(spark, tables_dir), *days)
+
+
+def school_usage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's product usage beside its survey results, over all time."""
+    return outcomes.school_usage_outcomes(inputs.sessions(spark, tables_dir), inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))

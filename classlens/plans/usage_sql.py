@@ -313,3 +313,15 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEG
 FROM active a JOIN cohort c USING (teacher_id)
 GROUP BY c.cohort_month, months_since
 """
+
+# The latest delivery of every usable session, with the attributes of its school.
+CONFORMED_SESSIONS = """
+SELECT x.session_id, x.teacher_id, x.ts, x.school_code, s.school_name, s.postal_code, s.zone_code,
+       s.cluster_code, s.school_type, x.loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id
+                                   ORDER BY loaded_at DESC, ts NULLS LAST, teacher_id NULLS LAST, school_code) AS n
+      FROM analysis_sessions
+      WHERE session_id IS NOT NULL AND school_code IN (SELECT school_code FROM schools)) x
+JOIN schools s ON s.school_code = x.school_code
+WHERE x.n = 1
+"""

@@ -104,6 +104,18 @@ CASES = {
         us.SCHOOL_REFERENCE,
         "school_code string, school_name string, zone_code string, latitude double, longitude double",
     ),
+    "conformed_sessions": (loads.conformed_sessions, us.CONFORMED_SESSIONS, SESSION_COLS),
+    "school_usage_outcomes": (
+        usage_reports.school_usage_outcomes,
+        sv.SCHOOL_USAGE_OUTCOMES,
+        "school_code string, school_name string, zone_code string, total_usage bigint, unique_users bigint, forms bigint, "
+        "mean_minutes_saved double, mean_knowledge double, mean_confidence double",
+    ),
+    "teacher_profile_outcomes": (
+        survey_reports.teacher_profile_outcomes,
+        sv.TEACHER_PROFILE_OUTCOMES,
+        "profile string, forms bigint, mean_knowledge double, mean_confidence double, mean_minutes_saved double",
+    ),
     "chat_usage_feed": (loads.chat_usage_feed, us.USAGE_RECORDS, "rank bigint, record string"),
     "school_name_variants": (
         usage_reports.school_name_variants,

@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from classlens.operators import feedback, survey, time_saved, usage
-from classlens.plans import usage_reports
+from classlens.operators import feedback, outcomes, survey, time_saved, usage
+from classlens.plans import loads, usage_reports
 from classlens.sources import table_store
 from classlens.sources.loader import MissingColumnError, check_every_file, load_answers
 
@@ -114,3 +114,33 @@ def test_reports_read_committed_and_catalogue_tables(spark, tmp_path, monkeypatc
     from classlens.sources.loader import load_sessions
 
     assert load_sessions(spark, "catalog:analysis_sessions_view").count() == log.count()
+
+
+def test_refresh_keeps_tables_when_a_delivery_is_refused(spark, tmp_path):
+    from tests.conftest import data_dir
+
+    source, target = data_dir("sf0.001"), str(tmp_path / "tables")
+    first = rows(loads.refresh_report_tables(spark, source, target))
+    assert len(first) == 9 and rows(loads.refresh_report_tables(spark, source, target)) == first
+    reports = {name: rows(table_store.read_table(spark, f"{target}/{name}")) for name in ("time_saved_by_zone", "filter_choices")}
+    assert all(reports[name] == rows(loads.REPORT_TABLES[name](spark, source)) for name in reports)
+    bad = str(tmp_path / "bad")
+    for name in ("analysis_sessions", "survey_answers", "schools", "school_locations"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.drop("question_id") if name == "survey_answers" else table.limit(5)).write.parquet(f"{bad}/{name}.parquet")
+    kept = table_store.latest_version(spark, f"{target}/analysis_sessions")
+    with pytest.raises(MissingColumnError, match="question_id"):
+        loads.refresh_report_tables(spark, bad, target)
+    assert table_store.latest_version(spark, f"{target}/analysis_sessions") == kept
+
+
+def test_profile_means_count_a_form_for_each_of_its_profiles(spark):
+    # Form 1 has two profiles (one stated twice); form 3 has none.
+    answers = spark.createDataFrame(
+        [
+            (1, "Q5", "Novice"), (1, "Q5", "Novice"), (1, "Q5", "Coach"), (1, "Q6", "2"), (1, "Q4", "no idea"),
+            (2, "Q5", "Novice"), (2, "Q6", "5"), (2, "Q7", "n/a"), (2, "Q4", "about 30 min"), (3, "Q6", "1"),
+        ],
+        "response_id long, question_id string, answer string",
+    )
+    assert rows(outcomes.teacher_profile_outcomes(answers)) == [("Coach", 1, 2.0, None, 0.0), ("Novice", 2, 3.5, None, 15.0)]
