@@ -238,17 +238,12 @@ def teacher_cohort_retention(sessions: DataFrame) -> DataFrame:
         .select("teacher_id", F.trunc(F.to_date("ts"), "month").alias("month"))
         .distinct()
     )
-    cohort = active.groupBy("teacher_id").agg(F.min("month").alias("cohort_month"))
-    joined = active.join(cohort, "teacher_id", "inner").withColumn(
-        "months_since", F.months_between("month", "cohort_month").cast("int")
-    )
-    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (
-        joined.groupBy("cohort_month", "months_since")
-        .agg(F.count(F.lit(1)).alias("teachers"))
-        .join(sizes, "cohort_month", "inner")
-        .orderBy("cohort_month", "months_since")
-    )
+    first = F.min("month").over(Window.partitionBy("teacher_id"))
+    aged = active.withColumn("cohort_month", first).withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+    counts = aged.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("teachers"))
+    # Every teacher of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("teachers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).orderBy("cohort_month", "months_since")
 
 
 def school_usage_change(sessions: DataFrame, schools: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:

@@ -23,7 +23,7 @@ from classlens.functions.lookups import (
 from classlens.operators import feedback, filters, outcomes, quality, survey, time_saved
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
-from classlens.session import checkpointed
+from classlens.session import checkpointed, work_path
 
 PAIR_QUESTIONS = [SUBJECT_QUESTION, CONFIDENCE_QUESTION]
 
@@ -393,15 +393,14 @@ def survey_feedback_report(
     Sections: ``confidence`` (school, subject group, mean rating),
     ``time_saved`` (school, mean minutes), ``top_word`` (rank, word, count)
     and ``excerpt`` (word, position, highlighted answer). One search over the
-    questions the page reads is written once to the shared checkpoint folder
-    and feeds every section, so the answers table is scanned once.
+    questions the page reads is written once to the shared work folder, split
+    by question, so each section reads only its own questions' answers.
     """
-    search = checkpointed(
-        survey_search(
-            spark, tables_dir, zone, start, end,
-            question_ids=[SUBJECT_QUESTION, TIME_SAVED_QUESTION, CONFIDENCE_QUESTION, CHALLENGES_QUESTION],
-        )
-    )
+    questions = [SUBJECT_QUESTION, TIME_SAVED_QUESTION, CONFIDENCE_QUESTION, CHALLENGES_QUESTION]
+    found = survey_search(spark, tables_dir, zone, start, end, question_ids=questions)
+    stored = work_path(spark, "survey_search")
+    found.write.partitionBy("question_id").parquet(stored)
+    search = spark.read.schema(found.schema).parquet(stored)
     matrix = survey.confidence_matrix(search)
     groups = [c for c in matrix.columns if c != "school"]
     confidence = matrix.select(
@@ -414,7 +413,7 @@ def survey_feedback_report(
         F.col("average_time_saved_minutes").alias("value"),
     )
     challenges = feedback.challenge_answers(search)
-    top = feedback.top_words(feedback.word_frequencies(feedback.content_words(challenges)))
+    top = checkpointed(feedback.top_words(feedback.word_frequencies(feedback.content_words(challenges))))
     words = top.select(
         F.lit("top_word").alias("section"), F.lit(None).cast("string").alias("school"), F.col("word").alias("item"),
         F.col("frequency").cast("double").alias("value"), F.col("rank").alias("position"),

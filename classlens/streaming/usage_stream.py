@@ -11,10 +11,10 @@ state store's partitions, so no group is ever held in one place.
 No watermark drops anything: a row counts whenever it arrives, including
 rows from reset clocks dated decades back. Progress and state live in the
 checkpoint folder, so a restart after a stop resumes exactly where the last
-committed micro-batch ended. Each micro-batch publishes the changed result
-rows as a new committed version of the output table
-(``classlens.sources.table_store``); re-running a batch after a crash
-publishes the same rows again, so the table never double counts.
+committed micro-batch ended. Each micro-batch adds only the changed result
+rows to the output table, and ``read_usage`` takes the latest row of each key;
+re-running a batch after a crash adds the same rows again, so the table never
+double counts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from classlens.sources import schemas, table_store
 
 SCHOOL_KEY = ["school_name", "school_code"]
 DAY_KEY = ["school_code", "day"]
+#: Batches after which a result table is written anew without its replaced rows.
+MERGE_EVERY = 50
 
 
 def read_session_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -67,28 +69,43 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
 
 
-def upsert(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Publish ``updates`` into the table at ``table``, replacing rows with equal ``keys``.
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows with equal ``keys``, the one of the latest batch; null keys are keys like any other."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("row"))
+    return newest.select(*keys, "row.*")
 
-    Keys compare null-safely, so a null school name is one group.
+
+def publish_changes(updates: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
+    """Add a batch's changed rows to the table at ``table``, where they replace earlier rows with equal ``keys``.
+
+    The rows are appended to the newest version of the table. Every
+    ``MERGE_EVERY`` batches all current rows are written as a new version, so
+    readers never have many old rows to pass over.
     """
     spark = updates.sparkSession
-    if table_store.latest_version(spark, table) is None:
-        table_store.write_table(updates, table)
-        return
-    current = table_store.read_table(spark, table)
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    kept = current.join(updates, cond, "left_anti")
-    table_store.write_table(kept.unionByName(updates), table)
+    changes = updates.withColumn("batch", F.lit(batch_id).cast("long"))
+    version = table_store.latest_version(spark, table)
+    if version is None:
+        table_store.write_table(changes, table)
+    elif batch_id % MERGE_EVERY:
+        changes.write.mode("append").parquet(table_store.data_path(table, version))
+    else:
+        table_store.write_table(newest_rows(table_store.read_table(spark, table).unionByName(changes), keys), table)
+
+
+def read_usage(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a table that a stream keeps."""
+    return newest_rows(table_store.read_table(spark, table), keys).drop("batch")
 
 
 def _publish(table: str, keys: Sequence[str]):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch frame is read several times below; keep it for the length of this call.
+        # The batch frame is read twice below; keep it for the length of this call.
         batch.persist()
         try:
             if not batch.isEmpty():
-                upsert(batch, table, keys)
+                publish_changes(batch, table, keys, batch_id)
         finally:
             batch.unpersist()
 
