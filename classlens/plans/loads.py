@@ -28,7 +28,7 @@ REPORT_TABLES = {
 }
 
 
-def delivered_sessions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def _delivered_sessions(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The delivered session rows; fails if any file lacks a required column."""
     source = load_sessions(spark, inputs.table_path(tables_dir, "analysis_sessions"), fmt=fmt)
     if fmt == "parquet":
@@ -36,7 +36,7 @@ def delivered_sessions(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     return source
 
 
-def delivered_answers(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def _delivered_answers(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The delivered answer rows; fails if any file lacks a required column."""
     source = load_answers(spark, inputs.table_path(tables_dir, "survey_answers"), fmt=fmt)
     if fmt == "parquet":
@@ -44,7 +44,7 @@ def delivered_answers(spark: SparkSession, tables_dir: str, fmt: str = "parquet"
     return source
 
 
-def delivered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _delivered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The school dimension with coordinates; fails if a code or a located name occurs twice."""
     schools, locations = inputs.schools(spark, tables_dir), inputs.locations(spark, tables_dir)
     geo.assert_unique(schools, "school_code", "schools")
@@ -63,7 +63,7 @@ def ingest_analysis_sessions(
     Rows are sorted by ts within each write task (no shuffle), so each Parquet
     row group covers a narrow time range and date filters skip most of them.
     """
-    source = delivered_sessions(spark, tables_dir, fmt)
+    source = _delivered_sessions(spark, tables_dir, fmt)
     target = table or work_path(spark, "sessions")
     table_store.write_table(source.sortWithinPartitions("ts"), target)
     return table_store.read_table(spark, target, schemas.SESSIONS)
@@ -80,7 +80,7 @@ def ingest_survey_answers(
     Rows are sorted by survey_ts within each write task (no shuffle), so date
     filters skip most row groups.
     """
-    source = delivered_answers(spark, tables_dir, fmt)
+    source = _delivered_answers(spark, tables_dir, fmt)
     target = table or work_path(spark, "survey_answers")
     table_store.write_table(source.sortWithinPartitions("survey_ts"), target)
     return table_store.read_table(spark, target, schemas.ANSWERS)
@@ -88,7 +88,7 @@ def ingest_survey_answers(
 
 def load_school_reference(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The school dimension with coordinates by exact name, after checking both keys are unique."""
-    source = delivered_schools(spark, tables_dir)
+    source = _delivered_schools(spark, tables_dir)
     target = table or work_path(spark, "school_reference")
     table_store.write_table(source, target)
     return table_store.read_table(spark, target)
@@ -122,9 +122,9 @@ def refresh_report_tables(spark: SparkSession, tables_dir: str, folder: str | No
     """
     target = folder or work_path(spark, "report_tables")
     deliveries = {
-        "sessions": ("analysis_sessions", delivered_sessions(spark, tables_dir).sortWithinPartitions("ts")),
-        "answers": ("survey_answers", delivered_answers(spark, tables_dir).sortWithinPartitions("survey_ts")),
-        "schools": ("schools", delivered_schools(spark, tables_dir)),
+        "sessions": ("analysis_sessions", _delivered_sessions(spark, tables_dir).sortWithinPartitions("ts")),
+        "answers": ("survey_answers", _delivered_answers(spark, tables_dir).sortWithinPartitions("survey_ts")),
+        "schools": ("schools", _delivered_schools(spark, tables_dir)),
     }
     written = []
     for name, (place, rows) in deliveries.items():
