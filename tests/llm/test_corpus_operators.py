@@ -131,6 +131,20 @@ def test_edited_passage_is_found_and_cut(spark):
     assert all(85 <= len(left[i].split()) <= 102 for i in (1, 2))
 
 
+def left_of_copy(spark, *texts):
+    """The words of the last text that stay when passages of the earlier ones are cut."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    cut = passages.without_passages(docs, passages.repeated_passages(docs))
+    return cut.where(f"doc_id = {len(texts) - 1}").first()["text"].split()
+
+
+def test_new_words_between_copied_blocks_stay(spark):
+    words = letters(random.Random(5), 220).split()
+    source, new = words[:120], words[120:140]
+    left = left_of_copy(spark, source, [*words[140:180], *source[:60], *new, *source[60:], *words[180:]])
+    assert set(new) <= set(left) and len(set(left) & set(source)) <= 44
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
