@@ -145,6 +145,12 @@ def test_new_words_between_copied_blocks_stay(spark):
     assert set(new) <= set(left) and len(set(left) & set(source)) <= 44
 
 
+def test_passages_in_another_order_are_all_found():
+    x, y, z = np.arange(0, 60, 6), np.arange(60, 140, 6), np.arange(140, 200, 6)
+    found = passages.passages_of(np.concatenate([x, z - 80, y + 60]), np.concatenate([x, z, y]))
+    assert {(a, c) for a, _, c, _, _ in found} >= {(60, 140), (120, 60)}
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
