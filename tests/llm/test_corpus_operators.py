@@ -151,6 +151,11 @@ def test_passages_in_another_order_are_all_found():
     assert {(a, c) for a, _, c, _, _ in found} >= {(60, 140), (120, 60)}
 
 
+def test_shortest_passage_is_found_wherever_its_seeds_lie():
+    seeds = np.array([passages.WINDOW - 1, 22, passages.MIN_WORDS - passages.SEED_WORDS - passages.WINDOW + 1])
+    assert len(list(passages.passages_of(seeds, seeds + 100))) == 1
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
