@@ -156,6 +156,14 @@ def test_shortest_passage_is_found_wherever_its_seeds_lie():
     assert len(list(passages.passages_of(seeds, seeds + 100))) == 1
 
 
+def test_passage_is_found_though_earlier_texts_hold_its_pieces(spark):
+    rng = random.Random(6)
+    passage = letters(rng, 90).split()
+    pieces = [[*letters(rng, 30).split(), *passage[i : i + 22], *letters(rng, 30).split()] for i in range(0, 90, 18)]
+    whole, copy = ([*letters(rng, 30).split(), *p, *letters(rng, 30).split()] for p in (passage, [*passage[:62], "new", *passage[63:]]))
+    assert len(set(left_of_copy(spark, *pieces, whole, copy)) & set(passage)) <= 22
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
