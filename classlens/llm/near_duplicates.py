@@ -44,11 +44,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     first, hashes = words.shingles(SHINGLE_WORDS)
     texts, n = words.text[first], len(offsets) - 1
     counts = np.bincount(words.text, minlength=n)
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
-    if len(short):
-        begins = np.cumsum(counts) - counts
-        whole = [mixed(np.array([len(h), *h], np.uint64).cumprod() + h.sum())[-1:] for h in (words.hash[begins[t] : begins[t] + counts[t]] | np.uint64(1) for t in short)]
-        texts, hashes = np.concatenate([texts, short]), np.concatenate([hashes, *whole])
+    for size in range(1, SHINGLE_WORDS):
+        if (counts == size).any():
+            first, whole = words.shingles(size)
+            short = counts[words.text[first]] == size
+            texts, hashes = np.append(texts, words.text[first[short]]), np.append(hashes, whole[short])
     pairs = np.sort(texts.astype(np.uint64) << np.uint64(32) | hashes >> np.uint64(32))
     pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])] if len(pairs) else pairs
     return np.split((pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.searchsorted(pairs >> np.uint64(32), np.arange(1, n)))

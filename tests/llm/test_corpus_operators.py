@@ -113,6 +113,13 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
         assert r["links"] == alike[r["doc_id"]].sum() - 1 and r["class_id"] == reach[r["doc_id"]].argmax()
 
 
+def test_word_order_counts_in_short_texts():
+    texts = [b"dog bites man", b"man bites dog", b"Dog bites man!", b"", b"man", b"one two three four five"]
+    sets = near_duplicates.shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert [len(s) for s in sets] == [1, 1, 1, 0, 1, 1]
+    assert sets[0] == sets[2] != sets[1]
+
+
 def test_long_chain_is_one_group(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b")
     assert {r["group"] for r in groups.connected_groups(links).collect()} == {0}
