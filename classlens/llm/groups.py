@@ -66,6 +66,42 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The same rows in larger or smaller pieces, such that the rows of each key lie in one; batches are sorted by ``keys``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held and any(held[-1].column(k)[-1] != batch.column(k)[0] for k in keys):
+            yield pa.Table.from_batches(held)
+            held = []
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], 0))
+        if len(cuts):
+            yield pa.Table.from_batches([*held, batch.slice(0, cuts[-1] + 1)])
+            held, batch = [], batch.slice(cuts[-1] + 1)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def joined_evenly(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``labels`` has for their ``key``, also if many rows share one.
+
+    ``labels`` has one row for each key, and in ``copies`` the number of rows
+    with it. Keys with more than a thousandth of all rows, which are fewer than
+    a thousand, are broadcast; their rows are then dealt evenly in the shuffle
+    for the others.
+    """
+    total = labels.agg(F.sum("copies")).first()[0] or 0
+    often, values = F.col("copies") * 1000 > total, F.struct(*[c for c in labels.columns if c not in (key, "copies")])
+    few = labels.where(often).select(key, values.alias("__few"))
+    rest = labels.where(~often).select(F.col(key).alias("__key"), values.alias("__rest"))
+    dealt = rows.join(F.broadcast(few), key, "left").withColumn("__key", F.when(F.col("__few").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns)))
+    found = dealt.join(rest, "__key", "left").withColumn("__found", F.coalesce("__few", "__rest"))
+    return found.select(*rows.columns, "__found.*")
+
+
 def fitted_in_task(examples: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
     """What ``fit`` makes of all rows of ``examples``, worked out in one task; only the result comes to the driver.
 

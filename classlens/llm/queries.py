@@ -13,7 +13,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlens.llm import bpe, near_duplicates, neighbours, packing, passages, quality, repeated_bytes, toxicity, url_rules
+from classlens.llm import (
+    bk_trees,
+    bpe,
+    near_duplicates,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    repeated_bytes,
+    token_alignment,
+    toxicity,
+    url_rules,
+    whitening,
+)
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -113,3 +126,20 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates, and how many others it is linked with."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the group of documents whose fingerprints lie close together."""
+    return bk_trees.near_duplicate_components(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors on their eight strongest uncorrelated components."""
+    found = whitening.whitened_vectors(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
