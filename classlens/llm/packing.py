@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Letters, digits and spaces up to here are classed alike by every Unicode version.
-_PLAIN = re.compile(r"[^\x00-ɏ‐-‧]")
+PLAIN = re.compile(r"[^\x00-ɏ‐-‧]")
 
 
 @lru_cache(2)
@@ -49,7 +49,7 @@ def _encoder(tokenizer: str, ranks: str | None):
     fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})._core_bpe
 
     def encode(text: str) -> np.ndarray:
-        if _PLAIN.search(text) or any(token in text for token in special):
+        if PLAIN.search(text) or any(token in text for token in special):
             return exact(text)
         return np.array(fast.encode_ordinary(text), dtype="<u4")
 

@@ -142,4 +142,4 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     docs = table(spark, tables_dir, "documents")
-    return token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.align_tokens(docs, *map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken")))

@@ -9,6 +9,7 @@ these steps leads all tokens of a group to its last one at the same time.
 from __future__ import annotations
 
 import hashlib
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classlens.llm.groups import stored
+from classlens.llm.packing import PLAIN, SPLIT
 from classlens.llm.text_arrays import text_slices
 
 #: Text of one block. The tokens of a block share one list of pairings.
@@ -42,8 +44,11 @@ class Vocabulary:
 
 
 @lru_cache(2)
-def byte_level(path: str) -> Vocabulary:
-    """A byte-level tokenizer file. It writes printable bytes as themselves and numbers the others from 256 on."""
+def byte_level(path: str, ranks: str | None = None) -> Vocabulary:
+    """A byte-level tokenizer file. It writes printable bytes as themselves and numbers the others from 256 on.
+
+    A rank file of the same vocabulary, if given, serves texts without rarer scripts in less than half the time.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -55,7 +60,18 @@ def byte_level(path: str) -> Vocabulary:
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
     tokens = [bytes(byte_of.get(c, 63) for c in names.get(i, "")) for i in range(max(names) + 1)]
-    return Vocabulary(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, tokens)
+
+    def exact(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not ranks:
+        return Vocabulary(exact, tokens)
+    from tiktoken import Encoding
+
+    with open(ranks, "rb") as lines:
+        table = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    fast = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return Vocabulary(lambda text: exact(text) if PLAIN.search(text) else fast.encode_ordinary(text), tokens)
 
 
 @lru_cache(2)
@@ -122,11 +138,14 @@ def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, gr
     return data[data != 0], ends
 
 
-def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+def align_tokens(
+    docs: DataFrame, byte_tokenizer: str, piece_model: str, ranks: str | None = None, keep: tuple[str, ...] = ("doc_id",), text: str = "text"
+) -> DataFrame:
     """One row for each row of ``docs``: the ``keep`` columns and how its tokens align.
 
     ``byte_tokenizer`` (A) reads a space and the text, ``piece_model`` (B) the
-    text, before which it puts a space itself. ``n_a`` and ``n_b`` count the
+    text, before which it puts a space itself; ``ranks`` can name a rank file
+    of A's vocabulary, which is faster. ``n_a`` and ``n_b`` count the
     tokens, ``n_groups`` the groups of overlapping tokens and ``n_links`` the
     overlapping pairs. How usual a pair of ids is, is the number of rows of
     ``docs`` in which it is linked: ``count_sum`` adds this up over the links,
@@ -144,7 +163,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, keep: t
     counts = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level(byte_tokenizer), pieces(piece_model)
+        a, b = byte_level(byte_tokenizer, ranks), pieces(piece_model)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part, data, offsets in text_slices(batch, "__text", BLOCK_BYTES):

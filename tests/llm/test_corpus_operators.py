@@ -242,3 +242,24 @@ def test_odd_and_empty_tables(spark, odd, none):
         assert passages.without_passages(docs, passages.repeated_passages(docs)).count() == n
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(odd).collect()}
     assert classes[8] == 7 and classes[1] == 0 and classes[3] == 3
+
+
+def test_copied_stretches_are_told_once(spark):
+    """Near copies of one text, and a phrase repeated over and over, give about one passage a document."""
+    rng = random.Random(21)
+    words = letters(rng, 400).split()
+    texts = []
+    for _ in range(60):
+        copy = list(words)
+        for place in rng.sample(range(400), 16):
+            copy[place] = letters(rng, 1)
+        texts.append(" ".join(copy))
+    texts += ["left right " * n for n in (300, 290, 280)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    told, covered = collections.Counter(), collections.defaultdict(set)
+    for r in found:
+        told[r["doc_id"]] += r["end_word"] - r["first_word"]
+        covered[r["doc_id"]].update(range(r["first_word"], r["end_word"]))
+    assert len(covered) == 61
+    assert all(len(words) > 200 for words in covered.values())
+    assert told.total() < 1.4 * sum(map(len, covered.values()))

@@ -129,7 +129,7 @@ def test_whitening_without_variance(spark):
 
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_token_alignment_matches_brute_force(spark):
-    files = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    files = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken")]
     a, b = token_alignment.byte_level(files[0]), token_alignment.pieces(files[1])
     rng = random.Random(8)
     texts = ODD_TEXTS + ["".join(rng.choice(chars) for _ in range(n)) for chars in ("the ", "abé日 '\n", "ing tion, 12") for n in (5, 80, 400)] + ["the thing"] * 3
