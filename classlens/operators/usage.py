@@ -294,3 +294,23 @@ def school_adoption_rate(sessions: DataFrame, postings: DataFrame, schools: Data
     )
     out = schools.select("school_code", "school_name", "zone_code").join(totals, "school_code", "left").fillna(0, totals.columns[1:])
     return out.withColumn("adoption_rate", F.when(F.col("teachers") > 0, F.col("active_teachers") / F.col("teachers")))
+
+
+def teacher_usage_spells(sessions: DataFrame) -> DataFrame:
+    """Each teacher's unbroken runs of weeks with the product, and how many weeks without it follow.
+
+    A week runs from Monday to Sunday. Rows are first counted per teacher and
+    week, so only weeks are put in order, however many sessions a teacher has.
+    ``weeks_until_next`` is null for a teacher's last run.
+    """
+    used = sessions.where(F.col("teacher_id").isNotNull() & F.col("ts").isNotNull())
+    weeks = used.groupBy("teacher_id", F.to_date(F.date_trunc("week", "ts")).alias("week")).agg(F.count("session_id").alias("sessions"))
+    by_week = Window.partitionBy("teacher_id").orderBy("week")
+    # Consecutive weeks stay equally far from their place in the order.
+    run = F.date_sub("week", (7 * F.row_number().over(by_week)).cast("int"))
+    spells = weeks.withColumn("run", run).groupBy("teacher_id", "run").agg(
+        F.min("week").alias("first_week"), F.max("week").alias("last_week"), F.count(F.lit(1)).cast("int").alias("weeks"), F.sum("sessions").alias("sessions")
+    )
+    following = F.lead("first_week").over(Window.partitionBy("teacher_id").orderBy("first_week"))
+    gap = (F.datediff(following, "last_week") / 7 - 1).cast("int")
+    return spells.select("teacher_id", "first_week", "last_week", "weeks", "sessions", gap.alias("weeks_until_next"))

@@ -3,8 +3,9 @@
 A tables folder holds one Parquet dataset per table, named
 ``<table>.parquet``: ``analysis_sessions``, ``survey_answers``, ``schools``
 and ``school_locations``. Instead of a folder, jobs also take
-``store:<folder>``, which holds the tables that the load jobs committed under
-the same names, and ``catalog:<schema>``, a schema of the catalogue.
+``store:<folder>``, which holds the tables that the load jobs committed (there
+the log is named ``sessions`` and the survey ``answers``), and
+``catalog:<schema>``, a schema of the catalogue.
 """
 
 from __future__ import annotations
@@ -20,12 +21,18 @@ REPORT_CLUSTER, REPORT_SCHOOL_TYPE = "E3", "PRIMARY"
 USAGE_START, USAGE_END = "2024-09-02", "2024-11-29"
 # Default window of the survey reports: the 2024/25 survey season.
 SURVEY_START, SURVEY_END = "2024-09-02", "2025-03-31"
+# Periods whose adoption is compared by default: the whole log, the autumn term, and the turn of the year.
+PERIODS = (("2024-01-02", "2025-06-30"), (USAGE_START, USAGE_END), ("2024-11-01", "2025-01-31"))
+
+
+#: Names of the committed tables that differ from those of the delivered files.
+STORED_NAMES = {"analysis_sessions": "sessions", "survey_answers": "answers"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a table lies: a Parquet dataset, a committed table (``store:<folder>``) or a catalogue table (``catalog:<schema>``)."""
     if tables_dir.startswith(STORE):
-        return f"{tables_dir.rstrip('/')}/{name}"
+        return f"{tables_dir.rstrip('/')}/{STORED_NAMES.get(name, name)}"
     if tables_dir.startswith(CATALOG):
         return f"{tables_dir}.{name}"
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

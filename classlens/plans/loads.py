@@ -9,9 +9,12 @@ root named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.operators import conform, feeds, geo, usage
+from classlens.functions.dates import DateLike
+from classlens.operators import conform, daily_summary, feeds, geo, usage
 from classlens.plans import inputs, survey_reports, usage_reports
 from classlens.session import checkpointed, work_path
 from classlens.sources import schemas, sinks, table_store
@@ -113,25 +116,48 @@ def conformed_sessions(spark: SparkSession, tables_dir: str, folder: str | None
     return table_store.read_table(spark, f"{target}/sessions")
 
 
+def conformed_survey_forms(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every survey form once, as one row with a typed column per question; the answers of unusable forms go to a quarantine table."""
+    answers = inputs.answers(spark, tables_dir)
+    target = folder or work_path(spark, "conformed_survey_forms")
+    judged = checkpointed(conform.judged_forms(answers, inputs.schools(spark, tables_dir)))
+    unusable = judged.where("reason is not null").select("response_id", "reason")
+    table_store.write_table(answers.join(unusable, "response_id").select(*answers.columns, "reason"), f"{target}/quarantine")
+    table_store.write_table(conform.conformed_forms(judged.where("reason is null")), f"{target}/forms")
+    return table_store.read_table(spark, f"{target}/forms")
+
+
+def adoption_by_period(
+    spark: SparkSession, tables_dir: str, periods: Sequence[tuple[DateLike, DateLike]] = inputs.PERIODS, summary: str | None = None, delivery: str = "first"
+) -> DataFrame:
+    """Usage and approximate adoption per school for each period, answered from a stored daily summary of the log.
+
+    The log in ``tables_dir`` is summarised as one ``delivery`` and added to
+    the summary table, unless that holds it already; deliveries that were added
+    before are not read again.
+    """
+    target = summary or work_path(spark, "daily_summary")
+    table_store.add_part(daily_summary.summarise_days(inputs.sessions(spark, tables_dir)), target, delivery)
+    return daily_summary.adoption_by_period(table_store.read_parts(spark, target), periods)
+
+
 def refresh_report_tables(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Store all deliveries as tables, rebuild the report tables from them, and list the row count of each.
 
     All deliveries are checked before the first table changes, so a refused one
     leaves every table as it was. Other jobs read the stored tables as
-    ``store:<folder>``; each report lies in ``<folder>/<its name>``.
+    ``store:<folder>``; every listed table lies in ``<folder>/<its name>``.
     """
     target = folder or work_path(spark, "report_tables")
     deliveries = {
-        "sessions": ("analysis_sessions", _delivered_sessions(spark, tables_dir).sortWithinPartitions("ts")),
-        "answers": ("survey_answers", _delivered_answers(spark, tables_dir).sortWithinPartitions("survey_ts")),
-        "schools": ("schools", _delivered_schools(spark, tables_dir)),
+        "sessions": _delivered_sessions(spark, tables_dir).sortWithinPartitions("ts"),
+        "answers": _delivered_answers(spark, tables_dir).sortWithinPartitions("survey_ts"),
+        "schools": _delivered_schools(spark, tables_dir),
     }
-    written = []
-    for name, (place, rows) in deliveries.items():
-        table_store.write_table(rows, f"{target}/{place}")
-        written.append((name, "stored", place))
+    for name, rows in deliveries.items():
+        table_store.write_table(rows, f"{target}/{name}")
     for name, report in REPORT_TABLES.items():
         table_store.write_table(report(spark, f"store:{target}"), f"{target}/{name}")
-        written.append((name, "report", name))
-    counts = [(name, layer, table_store.read_table(spark, f"{target}/{place}").count()) for name, layer, place in written]
+    written = [(name, "stored") for name in deliveries] + [(name, "report") for name in REPORT_TABLES]
+    counts = [(name, layer, table_store.read_table(spark, f"{target}/{name}").count()) for name, layer in written]
     return spark.createDataFrame(counts, "table_name string, layer string, rows bigint")

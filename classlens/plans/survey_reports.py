@@ -20,7 +20,7 @@ from classlens.functions.lookups import (
     SUBJECT_QUESTION,
     TIME_SAVED_QUESTION,
 )
-from classlens.operators import feedback, filters, outcomes, quality, survey, time_saved
+from classlens.operators import feedback, filters, intervals, outcomes, quality, survey, themes, time_saved
 from classlens.plans import inputs
 from classlens.plans.inputs import REPORT_ZONE, SURVEY_END, SURVEY_START
 from classlens.session import checkpointed, work_path
@@ -443,3 +443,18 @@ def zone_survey_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def teacher_profile_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean knowledge, confidence and minutes saved per teacher profile, over all time."""
     return outcomes.teacher_profile_outcomes(inputs.answers(spark, tables_dir))
+
+
+def feedback_themes(spark: SparkSession, tables_dir: str, n_themes: int = 8) -> DataFrame:
+    """All challenge answers in groups of like wording, each with its leading words."""
+    return themes.feedback_themes(feedback.challenge_answers(inputs.answers(spark, tables_dir)), n_themes)
+
+
+def feedback_phrases(spark: SparkSession, tables_dir: str, min_score: float = 10.83) -> DataFrame:
+    """Word pairs that challenge answers use together more often than chance explains."""
+    return feedback.feedback_phrases(feedback.challenge_answers(inputs.answers(spark, tables_dir)), min_score)
+
+
+def survey_mean_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's mean confidence and minutes saved, with the range that its number of forms leaves open."""
+    return intervals.survey_mean_intervals(inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))

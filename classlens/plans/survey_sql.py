@@ -322,3 +322,49 @@ FROM (SELECT DISTINCT response_id, answer AS profile FROM survey_answers WHERE q
 JOIN survey_answers a ON a.response_id = p.response_id
 GROUP BY p.profile
 """
+
+# Neighbouring content words that occur together more often than chance explains (log-likelihood ratio above 10.83).
+_ALL_TOKENS = _tokens("SELECT * FROM survey_answers")
+FEEDBACK_PHRASES = f"""
+WITH tokens AS ({_ALL_TOKENS}),
+pairs AS (
+  SELECT a.word AS first_word, b.word AS second_word, count(*) AS o
+  FROM tokens a JOIN tokens b ON a.answer_id = b.answer_id AND b.position = a.position + 1
+  WHERE a.word NOT IN ({_STOP_LIST}) AND b.word NOT IN ({_STOP_LIST}) GROUP BY 1, 2
+),
+counts AS (
+  SELECT *, CAST(sum(o) OVER (PARTITION BY first_word) AS DOUBLE) AS r, CAST(sum(o) OVER (PARTITION BY second_word) AS DOUBLE) AS c,
+         CAST(sum(o) OVER () AS DOUBLE) AS n FROM pairs
+),
+scored AS (
+  SELECT *, 2 * (o * ln(o / (r * c / n))
+       + CASE WHEN r > o THEN (r - o) * ln((r - o) / (r * (n - c) / n)) ELSE 0 END
+       + CASE WHEN c > o THEN (c - o) * ln((c - o) / ((n - r) * c / n)) ELSE 0 END
+       + CASE WHEN n - r - c + o > 0 THEN (n - r - c + o) * ln((n - r - c + o) / ((n - r) * (n - c) / n)) ELSE 0 END) AS score FROM counts
+)
+SELECT first_word, second_word, CAST(o AS BIGINT) AS frequency, score FROM scored WHERE o > r * c / n AND score > 10.83
+"""
+
+_BY_QUESTION = ", ".join(f"arg_min(answer, answer_id) FILTER (upper(question_id) = 'Q{n}' AND answer IS NOT NULL AND answer_id = first_{n}) AS q{n}" for n in range(1, 9))
+_FIRST_IDS = ", ".join(f"min(CASE WHEN upper(question_id) = 'Q{n}' THEN answer_id END) OVER (PARTITION BY response_id) AS first_{n}" for n in range(1, 9))
+
+# Every usable survey form once, one column per question.
+CONFORMED_FORMS = f"""
+WITH forms AS (
+  SELECT response_id, min(school_code) AS school_code, min(survey_ts) AS survey_ts, {_BY_QUESTION}, max(first_4) IS NOT NULL AS has_q4
+  FROM (SELECT *, {_FIRST_IDS} FROM survey_answers) GROUP BY response_id
+  HAVING count(DISTINCT school_code) = 1 AND count(DISTINCT survey_ts) = 1
+),
+once AS (
+  SELECT f.*, s.school_name, s.zone_code FROM forms f JOIN schools s ON s.school_code = f.school_code
+  QUALIFY row_number() OVER (PARTITION BY f.school_code, f.survey_ts, q1, q2, q3, q4, q5, q6, q7, q8 ORDER BY response_id) = 1
+),
+rated AS (
+  SELECT *, TRY_CAST(nullif(regexp_extract(q6, {_RATING}, 1), '') AS DOUBLE) AS r6,
+         TRY_CAST(nullif(regexp_extract(q7, {_RATING}, 1), '') AS DOUBLE) AS r7 FROM once
+)
+SELECT response_id, school_code, school_name, zone_code, survey_ts, q1 AS subject, q2 AS technology_use, q3 AS planning_time,
+       CASE WHEN has_q4 THEN {_lenient("q4")} END AS minutes_saved, q5 AS profile,
+       CASE WHEN isfinite(r6) THEN r6 END AS knowledge, CASE WHEN isfinite(r7) THEN r7 END AS confidence, q8 AS challenges
+FROM rated
+"""

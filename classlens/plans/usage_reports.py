@@ -326,3 +326,15 @@ def school_adoption_rate(spark: SparkSession, tables_dir: str, start: str = USAG
 def school_usage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each school's product usage beside its survey results, over all time."""
     return outcomes.school_usage_outcomes(inputs.sessions(spark, tables_dir), inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))
+
+
+def teacher_usage_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each teacher's unbroken runs of weeks with the product, and the breaks between them."""
+    return usage.teacher_usage_spells(inputs.sessions(spark, tables_dir))
+
+
+def low_usage_areas(spark: SparkSession, tables_dir: str, radius_km: float = 2.0) -> DataFrame:
+    """Every placed school with the mean usage of the schools around it, to find whole neighbourhoods of low usage."""
+    used = inputs.sessions(spark, tables_dir).groupBy("school_code").agg(F.count("session_id").alias("total_usage"))
+    places = geo.school_reference(inputs.schools(spark, tables_dir), inputs.locations(spark, tables_dir))
+    return geo.low_usage_areas(used, places, radius_km)

@@ -325,3 +325,35 @@ FROM (SELECT *, row_number() OVER (PARTITION BY session_id
 JOIN schools s ON s.school_code = x.school_code
 WHERE x.n = 1
 """
+
+# Each teacher's runs of consecutive weeks of use.
+TEACHER_USAGE_SPELLS = """
+WITH weeks AS (
+  SELECT teacher_id, CAST(date_trunc('week', ts) AS DATE) AS week, count(session_id) AS sessions
+  FROM analysis_sessions WHERE teacher_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+),
+marked AS (SELECT *, week - 7 * CAST(row_number() OVER (PARTITION BY teacher_id ORDER BY week) AS INTEGER) AS run FROM weeks),
+spells AS (
+  SELECT teacher_id, min(week) AS first_week, max(week) AS last_week, CAST(count(*) AS INTEGER) AS weeks, CAST(sum(sessions) AS BIGINT) AS sessions
+  FROM marked GROUP BY teacher_id, run
+)
+SELECT *, CAST((lead(first_week) OVER (PARTITION BY teacher_id ORDER BY first_week) - last_week) // 7 - 1 AS INTEGER) AS weeks_until_next FROM spells
+"""
+
+# Mean usage of all schools within two kilometres of each placed school, by comparing all pairs.
+LOW_USAGE_AREAS = f"""
+WITH placed AS (
+  SELECT r.school_code, r.school_name, r.latitude, r.longitude, coalesce(u.n, 0) AS total_usage
+  FROM ({SCHOOL_REFERENCE}) r LEFT JOIN (SELECT school_code, count(session_id) AS n FROM analysis_sessions GROUP BY 1) u ON u.school_code = r.school_code
+  WHERE r.latitude IS NOT NULL
+),
+areas AS (
+  SELECT a.school_code, count(*) AS area_schools, avg(b.total_usage) AS area_usage
+  FROM placed a JOIN placed b ON 2 * 6371 * asin(sqrt(least(1, power(sin(radians(a.latitude - b.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * power(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 2
+  GROUP BY 1
+)
+SELECT p.*, area_schools, area_usage,
+       CASE WHEN area_usage > 0.75 * m THEN 'high' WHEN area_usage > 0.4 * m THEN 'medium' ELSE 'low' END AS tier
+FROM placed p JOIN areas USING (school_code), (SELECT avg(total_usage) AS m FROM placed)
+"""

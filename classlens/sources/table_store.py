@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, format STRING, number BIGINT"
+_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, format STRING, number BIGINT, part STRING"
 
 
 def new_version() -> str:
@@ -35,12 +35,12 @@ def data_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/data/version={version}"
 
 
-def commit(spark: SparkSession, path: str, version: str, fmt: str = "parquet") -> None:
-    """Append the commit line that makes ``version`` visible to readers."""
+def commit(spark: SparkSession, path: str, version: str, fmt: str = "parquet", part: str | None = None) -> None:
+    """Append the commit line that makes ``version``, of the whole table or of one part, visible to readers."""
     newest = _newest(spark, path)
     number = (newest["number"] if newest else 0) + 1
     line = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fmt, number)], _COMMIT_SCHEMA
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fmt, number, part)], _COMMIT_SCHEMA
     )
     line.coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/commits")
 
@@ -82,3 +82,28 @@ def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(data_path(path, version))
+
+
+def parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The version of each committed part of a table that grows part by part."""
+    if _newest(spark, path) is None:
+        return {}
+    commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{path.rstrip('/')}/commits").where("part is not null")
+    newest = commits.groupBy("part").agg(F.min(F.struct("number", "version")).alias("first"))
+    return {r["part"]: r["first"]["version"] for r in newest.collect()}
+
+
+def add_part(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` as one part of the table at ``path``, beside the others. A part that is already there stays as it is."""
+    if part not in parts(df.sparkSession, path):
+        version = new_version()
+        df.write.mode("errorifexists").parquet(data_path(path, version))
+        commit(df.sparkSession, path, version, part=part)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """All parts of the table at ``path`` together."""
+    versions = parts(spark, path).values()
+    if not versions:
+        raise FileNotFoundError(f"no committed part under {path}")
+    return spark.read.parquet(*[data_path(path, version) for version in versions])

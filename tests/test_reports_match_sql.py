@@ -7,6 +7,7 @@ carry nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from classlens.plans import loads, survey_reports, usage_reports
@@ -250,6 +251,28 @@ CASES = {
         sv.WORD_FREQUENCIES_PER_ZONE,
         "zone_code string, word string, frequency bigint",
     ),
+    "teacher_usage_spells": (
+        usage_reports.teacher_usage_spells,
+        us.TEACHER_USAGE_SPELLS,
+        "teacher_id string, first_week date, last_week date, weeks int, sessions bigint, weeks_until_next int",
+    ),
+    "low_usage_areas": (
+        usage_reports.low_usage_areas,
+        us.LOW_USAGE_AREAS,
+        "school_code string, school_name string, latitude double, longitude double, total_usage bigint, area_schools bigint, area_usage double, tier string",
+    ),
+    "feedback_phrases": (
+        # Sums of logarithms differ in their last digits.
+        lambda spark, tables: survey_reports.feedback_phrases(spark, tables).withColumn("score", F.round("score", 6)),
+        f"SELECT * REPLACE (round(score, 6) AS score) FROM ({sv.FEEDBACK_PHRASES})",
+        "first_word string, second_word string, frequency bigint, score double",
+    ),
+    "conformed_survey_forms": (
+        loads.conformed_survey_forms,
+        sv.CONFORMED_FORMS,
+        "response_id bigint, school_code string, school_name string, zone_code string, survey_ts timestamp_ntz, subject string, technology_use string, "
+        "planning_time string, minutes_saved double, profile string, knowledge double, confidence double, challenges string",
+    ),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]

@@ -108,7 +108,7 @@ def test_reports_read_committed_and_catalogue_tables(spark, tmp_path, monkeypatc
     log = spark.read.parquet(data_dir("sf0.001") + "/analysis_sessions.parquet")
     expected = rows(usage_reports.school_usage_search(spark, data_dir("sf0.001")))
     for _ in range(2):
-        table_store.write_table(log, str(tmp_path / "analysis_sessions"))
+        table_store.write_table(log, str(tmp_path / "sessions"))
     assert rows(usage_reports.school_usage_search(spark, f"store:{tmp_path}")) == expected
     log.createOrReplaceTempView("analysis_sessions_view")
     from classlens.sources.loader import load_sessions
@@ -121,6 +121,7 @@ def test_refresh_keeps_tables_when_a_delivery_is_refused(spark, tmp_path):
 
     source, target = data_dir("sf0.001"), str(tmp_path / "tables")
     first = rows(loads.refresh_report_tables(spark, source, target))
+    assert all(table_store.read_table(spark, f"{target}/{name}").count() == n for name, _, n in first)
     assert len(first) == 9 and rows(loads.refresh_report_tables(spark, source, target)) == first
     reports = {name: rows(table_store.read_table(spark, f"{target}/{name}")) for name in ("time_saved_by_zone", "filter_choices")}
     assert all(reports[name] == rows(loads.REPORT_TABLES[name](spark, source)) for name in reports)
@@ -128,10 +129,10 @@ def test_refresh_keeps_tables_when_a_delivery_is_refused(spark, tmp_path):
     for name in ("analysis_sessions", "survey_answers", "schools", "school_locations"):
         table = spark.read.parquet(f"{source}/{name}.parquet")
         (table.drop("question_id") if name == "survey_answers" else table.limit(5)).write.parquet(f"{bad}/{name}.parquet")
-    kept = table_store.latest_version(spark, f"{target}/analysis_sessions")
+    kept = table_store.latest_version(spark, f"{target}/sessions")
     with pytest.raises(MissingColumnError, match="question_id"):
         loads.refresh_report_tables(spark, bad, target)
-    assert table_store.latest_version(spark, f"{target}/analysis_sessions") == kept
+    assert table_store.latest_version(spark, f"{target}/sessions") == kept
 
 
 def test_profile_means_count_a_form_for_each_of_its_profiles(spark):
