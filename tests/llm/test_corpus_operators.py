@@ -263,3 +263,13 @@ def test_copied_stretches_are_told_once(spark):
     assert len(covered) == 61
     assert all(len(words) > 200 for words in covered.values())
     assert told.total() < 1.4 * sum(map(len, covered.values()))
+
+
+def test_needed_runs_cover_all():
+    rng = np.random.default_rng(9)
+    text, run = rng.integers(0, 3, 400), rng.integers(0, 2, 400).astype(np.uint64)
+    start = rng.permutation(2000)[:400]
+    needed = passages.needed_runs(text, run, start)
+    covered = lambda which: {(t, r, s + i) for t, r, s in zip(text[which], run[which], start[which]) for i in range(passages.RUN_WORDS)}
+    assert covered(needed) == covered(np.ones(400, bool)) and needed.sum() < 350
+    assert len(passages.needed_runs(text[:0], run[:0], start[:0])) == 0
