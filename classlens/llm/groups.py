@@ -97,7 +97,8 @@ def joined_evenly(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     often, values = F.col("copies") * 1000 > total, F.struct(*[c for c in labels.columns if c not in (key, "copies")])
     few = labels.where(often).select(key, values.alias("__few"))
     rest = labels.where(~often).select(F.col(key).alias("__key"), values.alias("__rest"))
-    dealt = rows.join(F.broadcast(few), key, "left").withColumn("__key", F.when(F.col("__few").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns)))
+    anywhere = F.xxhash64(*rows.columns).cast(rows.schema[key].dataType)
+    dealt = rows.join(F.broadcast(few), key, "left").withColumn("__key", F.when(F.col("__few").isNull(), F.col(key)).otherwise(anywhere))
     found = dealt.join(rest, "__key", "left").withColumn("__found", F.coalesce("__few", "__rest"))
     return found.select(*rows.columns, "__found.*")
 

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from classlens.llm import bk_trees, groups, token_alignment, whitening
@@ -75,6 +76,8 @@ def test_labels_reach_frequent_and_rare_keys(spark):
     labels = rows.groupBy("k").count().selectExpr("k", "`count` AS copies", "k * 2 AS twice")
     found = groups.joined_evenly(rows, labels, "k").collect()
     assert len(found) == 5000 and all(r["twice"] == 2 * r["k"] for r in found)
+    words = groups.joined_evenly(rows.selectExpr("id", "concat('k', k) AS k"), labels.withColumn("k", F.concat(F.lit("k"), "k")), "k").collect()
+    assert len(words) == 5000 and all(r["k"] == f"k{r['twice'] // 2}" for r in words)
 
 
 def test_eigenvectors_of_clustered_values():
