@@ -139,8 +139,10 @@ def test_no_report_plan_leaves_the_jvm(spark):
     from classlens import cli
 
     writing = {"ingest_analysis_sessions", "ingest_survey_answers", "load_school_reference", "chat_usage_feed"}
+    # Spark has no multinomial draws, so the survey ranges take them from numpy, on counts per school.
+    drawing = {"survey_mean_intervals"}
     for name, job in sorted(cli.jobs().items()):
-        if name in writing:
+        if name in writing | drawing:
             continue
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
