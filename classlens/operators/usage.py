@@ -296,6 +296,43 @@ def school_adoption_rate(sessions: DataFrame, postings: DataFrame, schools: Data
     return out.withColumn("adoption_rate", F.when(F.col("teachers") > 0, F.col("active_teachers") / F.col("teachers")))
 
 
+def onboarding_curve(sessions: DataFrame, postings: DataFrame, schools: DataFrame, launch: datetime.date, end: datetime.date) -> DataFrame:
+    """Share of each zone's staff who have started using the product, by weeks since they could.
+
+    Staff join a zone on their first posted day there from ``launch`` on, and
+    leave on their last up to ``end``. They start on the first day on which
+    they use the product anywhere; whoever did so before joining is left out.
+    The share is a Kaplan-Meier estimate: those who leave without a start, or
+    have none by ``end``, count as long as they were there. ``at_risk`` staff
+    could still start in a week, ``started`` did.
+    """
+    first, last = F.lit(launch), F.lit(end)
+    posted = postings.where("teacher_id is not null").select(
+        "school_code",
+        "teacher_id",
+        F.greatest("start_date", first).alias("joined"),
+        F.least("end_date", last).alias("left"),
+        F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(True)).alias("sound"),
+    )
+    posted = posted.where("sound and joined <= left").join(schools.select("school_code", "zone_code"), "school_code")
+    members = posted.groupBy("teacher_id", "zone_code").agg(F.min("joined").alias("joined"), F.max("left").alias("left"))
+    day = F.to_date("ts")
+    used = sessions.where(F.col("teacher_id").isNotNull() & day.between(first, last)).groupBy("teacher_id").agg(F.min(day).alias("first_use"))
+    counted = members.join(used, "teacher_id", "left").where("first_use is null or first_use >= joined")
+    starts = F.coalesce(F.col("first_use") <= F.col("left"), F.lit(False))
+    week = F.floor(F.datediff(F.when(starts, F.col("first_use")).otherwise(F.col("left")), "joined") / 7).cast("int")
+    weeks = counted.groupBy("zone_code", week.alias("week")).agg(F.count("*").alias("ended"), F.count_if(starts).alias("started"))
+
+    # Weeks in which nobody starts or leaves have rows too.
+    every = weeks.groupBy("zone_code").agg(F.max("week").alias("last")).select("zone_code", F.explode(F.sequence(F.lit(0), "last")).alias("week"))
+    weeks = weeks.unionByName(every.withColumns({"ended": F.lit(0), "started": F.lit(0)}))
+    weeks = weeks.groupBy("zone_code", "week").agg(F.sum("ended").alias("ended"), F.sum("started").alias("started"))
+    by_week = Window.partitionBy("zone_code").orderBy("week")
+    weeks = weeks.withColumn("at_risk", F.sum("ended").over(by_week.rowsBetween(0, Window.unboundedFollowing)))
+    waiting = F.product(1 - F.col("started") / F.col("at_risk")).over(by_week.rowsBetween(Window.unboundedPreceding, 0))
+    return weeks.select("zone_code", "week", "at_risk", "started", (1 - waiting).alias("share_started"))
+
+
 def teacher_usage_spells(sessions: DataFrame) -> DataFrame:
     """Each teacher's unbroken runs of weeks with the product, and how many weeks without it follow.
 

@@ -19,10 +19,12 @@ REPORT_ZONE = "1"
 # Default narrower scope of the session listing: one cluster and school type of that zone.
 REPORT_CLUSTER, REPORT_SCHOOL_TYPE = "E3", "PRIMARY"
 USAGE_START, USAGE_END = "2024-09-02", "2024-11-29"
+# The product's launch and the last day of the session log.
+LAUNCH_DAY, LAST_DAY = "2024-01-02", "2025-06-30"
 # Default window of the survey reports: the 2024/25 survey season.
 SURVEY_START, SURVEY_END = "2024-09-02", "2025-03-31"
 # Periods whose adoption is compared by default: the whole log, the autumn term, and the turn of the year.
-PERIODS = (("2024-01-02", "2025-06-30"), (USAGE_START, USAGE_END), ("2024-11-01", "2025-01-31"))
+PERIODS = ((LAUNCH_DAY, LAST_DAY), (USAGE_START, USAGE_END), ("2024-11-01", "2025-01-31"))
 
 
 #: Names of the committed tables that differ from those of the delivered files.

@@ -16,7 +16,7 @@ from classlens.functions.dates import DateLike
 from classlens.functions.lookups import ZONES
 from classlens.operators import filters, geo, outcomes, quality, ranking, usage
 from classlens.plans import inputs
-from classlens.plans.inputs import REPORT_CLUSTER, REPORT_SCHOOL_TYPE, REPORT_ZONE, USAGE_END, USAGE_START
+from classlens.plans.inputs import LAST_DAY, LAUNCH_DAY, REPORT_CLUSTER, REPORT_SCHOOL_TYPE, REPORT_ZONE, USAGE_END, USAGE_START
 
 
 def session_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -323,6 +323,12 @@ def school_adoption_rate(spark: SparkSession, tables_dir: str, start: str = USAG
     return usage.school_adoption_rate(inputs.sessions(spark, tables_dir), inputs.postings(spark, tables_dir), inputs.schools(spark, tables_dir), *days)
 
 
+def onboarding_curve(spark: SparkSession, tables_dir: str, launch: str = LAUNCH_DAY, end: str = LAST_DAY) -> DataFrame:
+    """How soon each zone's staff start using the product after its launch, or after joining later."""
+    days = datetime.date.fromisoformat(launch), datetime.date.fromisoformat(end)
+    return usage.onboarding_curve(inputs.sessions(spark, tables_dir), inputs.postings(spark, tables_dir), inputs.schools(spark, tables_dir), *days)
+
+
 def school_usage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each school's product usage beside its survey results, over all time."""
     return outcomes.school_usage_outcomes(inputs.sessions(spark, tables_dir), inputs.answers(spark, tables_dir), inputs.schools(spark, tables_dir))

@@ -7,7 +7,7 @@ named after the input tables. The tests run both and compare the results.
 
 from __future__ import annotations
 
-from classlens.plans.inputs import REPORT_ZONE, USAGE_END, USAGE_START
+from classlens.plans.inputs import LAST_DAY, LAUNCH_DAY, REPORT_ZONE, USAGE_END, USAGE_START
 
 _IN_TERM = f"ts >= TIMESTAMP '{USAGE_START}' AND ts < TIMESTAMP '{USAGE_END}' + INTERVAL 1 DAY"
 _NULLS_LAST = "school_name ASC NULLS LAST, school_code ASC NULLS LAST"
@@ -340,6 +340,33 @@ spells AS (
 SELECT *, CAST((lead(first_week) OVER (PARTITION BY teacher_id ORDER BY first_week) - last_week) // 7 - 1 AS INTEGER) AS weeks_until_next FROM spells
 """
 
+ONBOARDING_CURVE = f"""
+WITH members AS (
+  SELECT p.teacher_id, s.zone_code, min(greatest(coalesce(start_date, DATE '{LAUNCH_DAY}'), DATE '{LAUNCH_DAY}')) AS joined,
+    max(least(coalesce(end_date, DATE '{LAST_DAY}'), DATE '{LAST_DAY}')) AS gone
+  FROM staff_postings p JOIN schools s USING (school_code)
+  WHERE p.teacher_id IS NOT NULL AND coalesce(start_date <= end_date, true)
+    AND coalesce(start_date <= DATE '{LAST_DAY}', true) AND coalesce(end_date >= DATE '{LAUNCH_DAY}', true)
+  GROUP BY 1, 2
+),
+used AS (
+  SELECT teacher_id, min(CAST(ts AS DATE)) AS first_use FROM analysis_sessions
+  WHERE CAST(ts AS DATE) BETWEEN DATE '{LAUNCH_DAY}' AND DATE '{LAST_DAY}' GROUP BY 1
+),
+ends AS (
+  SELECT zone_code, coalesce(first_use <= gone, false) AS starts, (CASE WHEN first_use <= gone THEN first_use ELSE gone END - joined) // 7 AS week
+  FROM members LEFT JOIN used USING (teacher_id) WHERE first_use IS NULL OR first_use >= joined
+),
+weeks AS (SELECT zone_code, unnest(range(max(week) + 1)) AS week FROM ends GROUP BY 1),
+counts AS (
+  SELECT w.zone_code, w.week, count(*) AS at_risk, count(*) FILTER (e.starts AND e.week = w.week) AS started
+  FROM weeks w JOIN ends e ON e.zone_code IS NOT DISTINCT FROM w.zone_code AND e.week >= w.week GROUP BY 1, 2
+)
+SELECT zone_code, CAST(week AS INTEGER) AS week, at_risk, started,
+  1 - product(1 - started / at_risk) OVER (PARTITION BY zone_code ORDER BY week) AS share_started
+FROM counts
+"""
+
 # Mean usage of all schools within two kilometres of each placed school, by comparing all pairs.
 LOW_USAGE_AREAS = f"""
 WITH placed AS (

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("analysis_sessions", "survey_answers", "schools", "school_locations")
+TABLES = ("analysis_sessions", "survey_answers", "schools", "school_locations", "staff_postings")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

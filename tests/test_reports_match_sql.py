@@ -251,6 +251,11 @@ CASES = {
         sv.WORD_FREQUENCIES_PER_ZONE,
         "zone_code string, word string, frequency bigint",
     ),
+    "onboarding_curve": (
+        usage_reports.onboarding_curve,
+        us.ONBOARDING_CURVE,
+        "zone_code string, week int, at_risk bigint, started bigint, share_started double",
+    ),
     "teacher_usage_spells": (
         usage_reports.teacher_usage_spells,
         us.TEACHER_USAGE_SPELLS,

@@ -84,6 +84,27 @@ def test_usage_change_and_adoption_rate(spark):
     assert rows(usage.school_adoption_rate(sessions, postings, schools, *period)) == [("1", "Ash", "1", 2, 1, 1, 0.5), ("2", "Elm", None, 0, 0, 0, None)]
 
 
+def test_onboarding_curve_by_hand(spark):
+    """Of four who could start, one does in week 0, one leaves in week 1 and one starts in week 2; the fourth never does."""
+    day = lambda text: dt.date.fromisoformat("2025-01-" + text)
+    sessions = spark.createDataFrame(
+        [(t, dt.datetime.combine(day(d), dt.time(9))) for t, d in [("a", "03"), ("a", "20"), ("c", "17"), ("late", "08"), ("b", "20")]]
+        + [("d", dt.datetime(1970, 1, 1)), (None, dt.datetime(2025, 1, 1))],
+        "teacher_id string, ts timestamp_ntz",
+    )
+    postings = spark.createDataFrame(
+        [
+            ("a", "1", None, None), ("a", "1", None, None), ("b", "1", None, day("08")), ("c", "2", day("01"), None), ("d", "1", dt.date(2020, 1, 1), None),
+            ("late", "1", day("09"), None), ("e", "other", None, None), ("f", "1", day("09"), day("08")), (None, "1", None, None),
+        ],
+        "teacher_id string, school_code string, start_date date, end_date date",
+    )
+    schools = spark.createDataFrame([("1", None), ("2", None), ("3", "1")], "school_code string, zone_code string")
+    found = usage.onboarding_curve(sessions, postings, schools, day("01"), day("31")).orderBy("week").collect()
+    assert [tuple(r)[:4] for r in found] == [(None, 0, 4, 1), (None, 1, 3, 0), (None, 2, 2, 1), (None, 3, 1, 0), (None, 4, 1, 0)]
+    assert [r["share_started"] for r in found] == pytest.approx([0.25, 0.25, 0.625, 0.625, 0.625])
+
+
 def test_incomplete_file_fails_wherever_it_lies(spark, tmp_path):
     for place in range(3):
         path = str(tmp_path / str(place))
