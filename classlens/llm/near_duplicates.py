@@ -3,8 +3,8 @@
 Each text's signature is cut into the labels of several tries. Two texts meet
 where their labels begin alike; the length of the beginning that must match is
 shortened from the full label until texts at the threshold meet in some trie
-with the wanted probability. Texts that meet, directly or through others, are
-then compared exactly.
+with the wanted probability. Texts that meet are then compared exactly, each
+pair in the first trie where it does.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TRIES = 40
 LABEL_HASHES = 8
-TARGET_RECALL = 0.999
+TARGET_RECALL = 0.9999
 #: Texts that one task compares with as many others at a time.
 BLOCK = 1024
 
@@ -99,20 +99,34 @@ def joined_labels(alike: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> t
         rows, columns = low, right
 
 
-def compared(items: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, threshold: float) -> Iterator[pd.DataFrame]:
-    """Links between the texts of two blocks, or within one: a number for each text, and an item that it belongs with."""
+def compared(rows: pa.Table, threshold: float) -> Iterator[pd.DataFrame]:
+    """Links between the texts of two blocks of a bucket, or within one: a number for each text, and an item that it belongs with.
+
+    Texts that have met in the bucket of an earlier trie were compared there.
+    """
+    items, copies, blocks = (rows[c].to_numpy() for c in ("item", "copies", "block"))
+    trie = rows["trie"][0].as_py()
+    keys = np.array(rows["keys"].to_pylist(), np.int64)[:, :trie]
+    sets = [np.frombuffer(s, np.uint32) for s in rows["shingles"].to_pylist()]
     sides = [np.flatnonzero(blocks == b) for b in (blocks.min(), blocks.max())]
     step = 512
     for i in range(0, len(sides[0]), step):
-        a = sides[0][i : i + step]
         for j in range(i if blocks.min() == blocks.max() else 0, len(sides[1]), step):
-            b = sides[1][j : j + step]
-            alike = similar([sets[x] for x in a], [sets[x] for x in b], threshold) & (items[a][:, None] != items[b][None])
+            a, b = sides[0][i : i + step], sides[1][j : j + step]
+            same = a[0] == b[0]
+            new = items[a][:, None] != items[b][None]
+            for k in range(trie):
+                new &= keys[a, k][:, None] != keys[b, k][None]
+            left, right = new.any(1), new.any(0)
+            if not left.any():
+                continue
+            a, b, new = a[left], b[right], new[left][:, right]
+            alike = similar([sets[x] for x in a], [sets[x] for x in b], threshold) & new
             if not alike.any():
                 continue
             left, right = joined_labels(alike, items[a], items[b])
             yield pd.DataFrame({"item": items[a], "partner": left, "links": alike @ copies[b]})
-            if a[0] != b[0]:
+            if not same:
                 yield pd.DataFrame({"item": items[b], "partner": right, "links": copies[a] @ alike})
 
 
@@ -127,8 +141,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     they are equal. Null ids are allowed; a class of null ids only has a null id.
 
     Equal shingle sets are compared once, whatever their number. Texts are
-    compared in blocks within their candidate group, so that a group of any
-    size spreads over many tasks, and the links themselves never become rows.
+    compared in blocks within each bucket of texts that meet in a trie, so that
+    a bucket of any size spreads over many tasks, and the links themselves
+    never become rows.
     """
     length = prefix_length(threshold)
 
@@ -154,33 +169,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     signed = stored(texts.mapInArrow(described(False), f"id {kind}, item bigint, rest array<bigint>"), "signatures")
-    items = stored(signed.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "texts")
+    numbers = signed.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("rest").alias("keys"))
+    items = stored(numbers, "texts")
 
-    keys = signed.select("item", F.explode("rest").alias("key"))
-    meeting = keys.groupBy("key").agg(F.min("item").alias("b"), F.max("item").alias("last")).where("b < last")
-    meeting = stored(meeting.select("key", "b"), "meetings")
-    candidates = connected_groups(keys.join(meeting, "key").select(F.col("item").alias("a"), "b"))
-    candidates = candidates.unionByName(candidates.select(F.col("group").alias("item"), "group").distinct())
-    parts = candidates.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    members = stored(candidates.join(parts, "group").join(items, "item"), "candidates")
+    # Buckets with the same texts are one, that of the first trie.
+    keys = items.select("item", "id", F.posexplode("keys").alias("trie", "key"))
+    buckets = keys.groupBy("key").agg(
+        F.min("trie").alias("trie"), F.count("*").alias("size"), F.min("item").alias("least"), F.bit_xor(F.xxhash64("item")).alias("texts")
+    )
+    buckets = buckets.where("size > 1").groupBy("size", "least", "texts").agg(F.min(F.struct("trie", "key")).alias("first"))
+    buckets = stored(buckets.select("first.key", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts")), "buckets")
+    members = stored(keys.join(buckets, "key"), "candidates")
 
     # These ids grow with the corpus, so the join must not depend on their being few.
     chosen = texts.join(members.select("id").distinct().hint("merge"), "id").mapInArrow(described(True), f"id {kind}, item bigint, rest binary")
+    chosen = chosen.select("item", F.col("rest").alias("shingles")).dropDuplicates(["item"]).join(items.select("item", "copies", "keys"), "item")
     blocks = (
-        members.join(chosen.select("item", F.col("rest").alias("shingles")).dropDuplicates(["item"]), "item")
+        members.select("key", "trie", "parts", "item")
+        .join(chosen, "item")
         .withColumn("block", F.pmod(F.xxhash64("item"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "item", "copies", "shingles")
+        .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "trie", "item", "copies", "keys", "shingles")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in key_groups(batches, ["group", "low", "high"]):
+        for rows in key_groups(batches, ["key", "low", "high"]):
             if rows.num_rows > 1 and (rows["low"][0] == rows["high"][0] or len(rows["block"].unique()) > 1):
-                sets = [np.frombuffer(s, np.uint32) for s in rows["shingles"].to_pylist()]
-                for found in compared(*[rows[c].to_numpy() for c in ("item", "copies")], sets, rows["block"].to_numpy(), threshold):
+                for found in compared(rows, threshold):
                     yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
 
-    dealt = blocks.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "item")
+    dealt = blocks.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "item")
     links = stored(dealt.mapInArrow(compare, "item bigint, partner bigint, links bigint"), "similar-texts")
 
     classes = connected_groups(links.select(F.col("item").alias("a"), F.col("partner").alias("b")))

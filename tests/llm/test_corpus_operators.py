@@ -113,6 +113,25 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
         assert r["links"] == alike[r["doc_id"]].sum() - 1 and r["class_id"] == reach[r["doc_id"]].argmax()
 
 
+def test_texts_at_the_threshold_meet():
+    """Of pairs that share just 80 of 100 shingles, nearly all have a key in common."""
+    shingles = np.random.default_rng(5).integers(0, 2**32, (3000, 100), dtype=np.uint32)
+    keys = [near_duplicates.trie_keys([np.sort(s[part]) for s in shingles], near_duplicates.prefix_length(0.8)) for part in (slice(0, 90), slice(10, 100))]
+    assert (keys[0] == keys[1]).any(1).mean() > 0.995
+
+
+def test_unlike_pages_with_one_template_stay_apart(spark, monkeypatch):
+    """Pages that share 60 of 90 words meet in many small buckets; only the copies among them are linked."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    template = letters(rng, 60)
+    texts = [f"{template} {letters(rng, 30)}" for _ in range(300)]
+    texts += [text + " end" for text in texts[:5]]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i % 300 for i in range(305)}
+    assert sum(r["links"] for r in found) == 10
+
+
 def test_word_order_counts_in_short_texts():
     texts = [b"dog bites man", b"man bites dog", b"Dog bites man!", b"", b"man", b"one two three four five"]
     sets = near_duplicates.shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
@@ -265,6 +284,13 @@ def test_copied_stretches_are_told_once(spark):
     assert told.total() < 1.4 * sum(map(len, covered.values()))
 
 
+def test_repeated_phrase_keeps_its_outer_seeds():
+    text, seed = np.array([0] * 7 + [1]), np.array([5, 5, 5, 6, 5, 5, 5, 5], np.uint64)
+    start = np.array([0, 4, 8, 9, 30, 34, 38, 40])
+    assert passages.repeats_inside(text, seed, start).tolist() == [False, True, False, False, False, True, False, False]
+    assert passages.repeats_inside(text[:0], seed[:0], start[:0]).tolist() == []
+
+
 def test_needed_runs_cover_all():
     rng = np.random.default_rng(9)
     text, run = rng.integers(0, 3, 400), rng.integers(0, 2, 400).astype(np.uint64)
