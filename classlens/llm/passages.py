@@ -7,7 +7,9 @@ order, a gap between them costing its length, and each chain is aligned into
 passages. Pieces of a passage in several documents can hide one that has all of
 it. So each run of words that starts with a picked seed and is nearly as long
 as a passage links its documents too, where the passages found by then leave
-some of its words out.
+some of its words out. Edited passages may have no such run. So three seeds
+that make the shortest passage link the documents that have them in that order
+and about as far apart, wherever one of them lies outside all passages.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classlens.llm.groups import key_groups, stored
+from classlens.llm.groups import key_groups, stored, whole_groups
 from classlens.llm.text_arrays import RunningHash, text_slices, words_of
 
 SEED_WORDS = 5
@@ -37,6 +40,12 @@ MAX_GAP = 40
 LEAST_ALIGNED = 0.8
 #: Cost of a gap word, against a gain of one for each word of a seed.
 GAP_COST = 0.25
+#: Words from one seed to the next that count as lined up.
+FREE_STEP = SEED_WORDS + WINDOW
+#: Words from the first to the last of three seeds that are a passage: further apart, too few words between them line up.
+TRIPLE_STEPS = LEAST_SPAN - SEED_WORDS, int((2 * FREE_STEP + (1 - LEAST_ALIGNED) * SEED_WORDS) / LEAST_ALIGNED)
+#: By so many words can these steps differ between two texts.
+TRIPLE_SLACK = int((1 - LEAST_ALIGNED) * (TRIPLE_STEPS[1] + SEED_WORDS))
 
 
 def picked(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -101,7 +110,7 @@ def aligned(own: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, floa
     them, and both sides are tried again.
     """
     step, shift = np.diff(own), np.diff(other)
-    lost = np.abs(step - shift) + np.maximum(step - SEED_WORDS - WINDOW, 0)
+    lost = np.abs(step - shift) + np.maximum(step - FREE_STEP, 0)
     cuts = np.flatnonzero((step > MAX_GAP + SEED_WORDS) | (shift > MAX_GAP + SEED_WORDS))
     waiting = list(zip([0, *(cuts + 1)], [*cuts, len(own) - 1]))
     while waiting:
@@ -236,6 +245,102 @@ def passages_of_document(source: np.ndarray, own: np.ndarray, other: np.ndarray,
                 seen[first:end] = True
 
 
+def seed_triples(doc: np.ndarray, place: np.ndarray, wanted: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indexes of all three seeds in a row, neighbours or not, of which the outer two start ``least`` to ``most`` words apart and one at least is wanted.
+
+    The seeds are sorted by document and place.
+    """
+    at = np.cumsum(np.append(0, doc[1:] != doc[:-1])) << 32 | place
+    low, high = np.searchsorted(at, at + least), np.searchsorted(at, at + most, "right")
+    first = np.repeat(np.arange(len(at)), high - low)
+    last = np.arange(len(first)) + np.repeat(low - np.cumsum(high - low) + high - low, high - low)
+    before = np.append(0, np.cumsum(wanted))
+    some = before[last + 1] > before[first]
+    first, last = first[some], last[some]
+    inner = last - first - 1
+    middle = np.arange(inner.sum()) + np.repeat(first + 1 - np.cumsum(inner) + inner, inner)
+    first, last = np.repeat(first, inner), np.repeat(last, inner)
+    some = (wanted[first] | wanted[middle] | wanted[last]) & (at[middle] > at[first]) & (at[middle] < at[last])
+    return first[some], middle[some], last[some]
+
+
+def thinned(text: np.ndarray, seed: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which seeds stay if of those that are equal and close together only one is kept for each ``WINDOW`` words from the first, and the last."""
+    order = np.lexsort((start, seed, text))
+    text, seed, start = text[order], seed[order], start[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (seed[1:] != seed[:-1]) | (start[1:] - start[:-1] >= WINDOW))[: len(start)]
+    step = (start - start[np.maximum.accumulate(np.where(new, np.arange(len(start)), 0))]) // WINDOW
+    keep = np.zeros(len(start), bool)
+    keep[order] = new | np.append(new[1:], True)[: len(start)] | (np.diff(step, prepend=0) != 0)
+    return keep
+
+
+def inside_stretches(doc: np.ndarray, place: np.ndarray, of: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which seeds lie whole in a stretch of their document; stretches (``of``, ``first``, ``end``) are sorted and apart."""
+    if not len(of):
+        return np.zeros(len(doc), bool)
+    docs = np.unique(np.append(doc, of))
+    at = np.searchsorted(np.searchsorted(docs, of) << 32 | first, np.searchsorted(docs, doc) << 32 | place, "right") - 1
+    return (at >= 0) & (of[at] == doc) & (place + SEED_WORDS <= end[at])
+
+
+def with_triples(seeds: DataFrame, least: int, most: int) -> DataFrame:
+    """The seed triples of each document: ``a``, ``b`` and ``c``, where the first one starts (``place``), the steps to the others, and which are ``wanted``.
+
+    ``seeds`` has the columns doc, place, seed and wanted. Rows without a seed
+    are stretches from ``place`` to ``end`` whose seeds are not wanted.
+    """
+    names = ["a", "b", "c", "doc", "place", "step", "next_step", "wanted"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["doc"]):
+            rows, stretches = rows.filter(pc.is_valid(rows["seed"])), rows.filter(pc.is_null(rows["seed"]))
+            doc, place, seed, wanted = (rows[c].to_numpy() for c in ("doc", "place", "seed", "wanted"))
+            wanted = wanted & ~inside_stretches(doc, place, *(stretches[c].to_numpy() for c in ("doc", "place", "end")))
+            keep = thinned(doc, seed, place)
+            doc, place, seed, wanted = doc[keep], place[keep].astype(np.int64), seed[keep], wanted[keep]
+            a, b, c = seed_triples(doc, place, wanted, least, most)
+            which = wanted[a] + 2 * wanted[b] + 4 * wanted[c]
+            columns = [seed[a], seed[b], seed[c], doc[a], place[a], place[b] - place[a], place[c] - place[b], which]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
+
+    dealt = seeds.select("doc", "place", "seed", "wanted", "end").repartition("doc").sortWithinPartitions("doc", "place")
+    return dealt.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+
+
+def triple_links(repeated: DataFrame, spans: DataFrame) -> DataFrame:
+    """Links between the seeds of edited passages that ``spans`` (``doc``, ``first_word``, ``end_word``) leave out and an earlier document that has them.
+
+    Whoever has such a passage has its triples, so each triple needs only the
+    first document for each pair of steps. ``repeated`` has all places of the
+    seeds that several documents share, and the first document with each.
+    """
+    later = repeated.where("doc <> source").select("doc", "place", "seed", F.lit(True).alias("wanted"), F.lit(None).cast("int").alias("end"))
+    found = spans.select("doc", F.col("first_word").cast("int").alias("place"), F.lit(None).cast("long").alias("seed"), F.lit(False).alias("wanted"), F.col("end_word").cast("int").alias("end"))
+    lost = sum(F.greatest(F.col(c) - FREE_STEP, F.lit(0)) for c in ("step", "next_step"))
+    allowed = (F.col("step") + F.col("next_step") + SEED_WORDS) * (1 - LEAST_ALIGNED) + 1e-9
+    missing = stored(with_triples(later.unionByName(found), *TRIPLE_STEPS).where(lost <= allowed), "open-triples")
+
+    # Only documents with these seeds can be their sources.
+    key = ["a", "b", "c"]
+    keys = stored(missing.groupBy(key).agg(F.bit_or("wanted").alias("wanted")), "triple-keys")
+    of_keys = F.array(*[F.struct(F.col(c).alias("seed"), (F.col("wanted").bitwiseAND(1 << i) > 0).alias("wanted")) for i, c in enumerate(key)])
+    seeds = keys.select(F.explode(of_keys).alias("of")).groupBy("of.seed").agg(F.max("of.wanted").alias("wanted"))
+    least, most = TRIPLE_STEPS[0] - TRIPLE_SLACK, TRIPLE_STEPS[1] + TRIPLE_SLACK
+    everywhere = with_triples(repeated.join(seeds, "seed").withColumn("end", F.lit(None).cast("int")), least, most).join(keys, key, "left_semi")
+    firsts = everywhere.groupBy(*key, "step", "next_step").agg(F.min(F.struct("doc", "place")).alias("at"))
+    holders = firsts.groupBy(key).agg(F.collect_list(F.struct("at.doc", "at.place", "step", "next_step")).alias("holders"))
+
+    def fits(holder: Column) -> Column:
+        shifted = F.abs(holder["step"] - F.col("step")) + F.abs(holder["next_step"] - F.col("next_step"))
+        return (holder["doc"] < F.col("doc")) & (lost + shifted <= allowed)
+
+    found = missing.join(holders, key).withColumn("at", F.array_min(F.filter("holders", fits))).where("at is not null")
+    steps = [(F.lit(0), F.lit(0)), (F.col("step"), F.col("at.step")), (F.col("step") + F.col("next_step"), F.col("at.step") + F.col("at.next_step"))]
+    places = F.array(*[F.struct((F.col("place") + own).cast("int").alias("place"), (F.col("at.place") + other).cast("int").alias("source_place")) for own, other in steps])
+    return found.select("doc", F.col("at.doc").alias("source"), F.explode(places).alias("seed")).select("doc", "source", "seed.*").distinct()
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of about 50 words or more that an earlier document has too, one row for each.
 
@@ -313,7 +418,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     pairs = missed.select("doc", "source").distinct()
     places = repeated.join(pairs.select(F.col("source").alias("doc")).distinct(), "doc").groupBy(F.col("doc").alias("source"), "seed").agg(F.min("place").alias("source_place"))
     hidden = pairs.join(repeated.select("doc", "seed", "place"), "doc").join(places, ["source", "seed"]).select(*link, F.lit(False).alias("run"))
-    return by_seed.unionByName(chain(hidden.unionByName(missed.withColumn("run", F.lit(True)))))
+    by_run = stored(chain(hidden.unionByName(missed.withColumn("run", F.lit(True)))), "run-passages")
+
+    exact = by_seed.unionByName(by_run)
+    spans = joined_spans(exact.select(F.col(id_column).alias("doc"), "first_word", "end_word"), "doc")
+    return exact.unionByName(chain(triple_links(repeated, spans).withColumn("run", F.lit(False))))
 
 
 def joined_spans(spans: DataFrame, key: str) -> DataFrame:

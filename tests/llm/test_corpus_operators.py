@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 
@@ -190,6 +191,34 @@ def test_passage_is_found_though_earlier_texts_hold_its_pieces(spark):
     assert len(set(left_of_copy(spark, *pieces, whole, copy)) & set(passage)) <= 22
 
 
+def test_edited_passage_is_found_though_earlier_texts_hold_its_pieces(spark):
+    """No run of the passage is long enough to lead from the copy to the text that has it whole."""
+    rng = random.Random(12)
+    passage = letters(rng, 120).split()
+    pieces = [[*letters(rng, 30).split(), *passage[i : i + 22], *letters(rng, 30).split()] for i in range(0, 120, 12)]
+    rng.shuffle(pieces)
+    edited = [word if i % 24 != 20 else "new" for i, word in enumerate(passage)]
+    whole, copy = ([*letters(rng, 30).split(), *p, *letters(rng, 30).split()] for p in (passage, edited))
+    assert len(set(left_of_copy(spark, *pieces, whole, copy)) & set(passage)) <= 22
+
+
+def test_seed_triples_match_brute_force():
+    rng = np.random.default_rng(13)
+    doc, place = np.repeat([3, 5, 9], 40), np.concatenate([np.sort(rng.choice(150, 40)) for _ in range(3)])
+    wanted = rng.random(120) < 0.2
+    fits = lambda *t: len(set(doc[list(t)])) == 1 and place[t[0]] < place[t[1]] < place[t[2]] and 23 <= place[t[2]] - place[t[0]] <= 43 and wanted[list(t)].any()
+    exact = [t for t in itertools.combinations(range(120), 3) if fits(*t)]
+    assert sorted(zip(*(i.tolist() for i in passages.seed_triples(doc, place, wanted, 23, 43)))) == exact
+
+
+def test_thinned_seeds_and_stretches():
+    doc, place = np.array([1] * 30 + [2]), np.append(np.arange(30), 3)
+    assert np.flatnonzero(passages.thinned(doc, np.ones(31, np.int64), place)).tolist() == [0, 12, 24, 29, 30]
+    assert passages.thinned(doc, np.arange(31), place).all() and not len(passages.thinned(doc[:0], doc[:0], doc[:0]))
+    inside = passages.inside_stretches(doc, place, np.array([1, 1]), np.array([2, 20]), np.array([9, 26]))
+    assert np.flatnonzero(inside).tolist() == [2, 3, 4, 20, 21]
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
