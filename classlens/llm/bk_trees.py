@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from classlens.llm.groups import connected_groups, joined_evenly, stored, whole_groups
+from classlens.llm.groups import connected_groups, joined_evenly, stored, tidy, whole_groups
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -165,7 +165,7 @@ def linked_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    found = pairs.repartition(*keys).sortWithinPartitions(*keys, "fingerprint").mapInArrow(search, "a bigint, b bigint")
+    found = pairs.repartition(*keys).sortWithinPartitions(*keys, "fingerprint").mapInArrow(tidy(search), "a bigint, b bigint")
     return connected_groups(found)
 
 
@@ -188,7 +188,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(described, f"id {kind}, fingerprint bigint"), "fingerprints")
+    signed = stored(texts.mapInArrow(tidy(described), f"id {kind}, fingerprint bigint"), "fingerprints")
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-fingerprints")
     groups = linked_fingerprints(distinct, radius).withColumnRenamed("item", "fingerprint")
     grouped = distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))

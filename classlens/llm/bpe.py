@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classlens.llm.groups import tidy
+
 #: White space as Unicode defines it, for a character class; the control characters 28 to 31 are not in it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Distinct words that a task remembers with their tokens, and the longest of them in bytes.
@@ -227,4 +229,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = (
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(ids, pa.binary()), pa.array(texts, pa.string())], names=[*keep, "ids", "decoded"])
 
     fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(run, f"{fields}ids binary, decoded string")
+    return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(tidy(run), f"{fields}ids binary, decoded string")

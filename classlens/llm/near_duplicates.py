@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classlens.llm.groups import connected_groups, key_groups, stored
+from classlens.llm.groups import connected_groups, key_groups, stored, tidy
 from classlens.llm.text_arrays import mixed, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(described(False), f"id {kind}, item bigint, rest array<bigint>"), "signatures")
+    signed = stored(texts.mapInArrow(tidy(described(False)), f"id {kind}, item bigint, rest array<bigint>"), "signatures")
     numbers = signed.groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("rest").alias("keys"))
     items = stored(numbers, "texts")
 
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     members = stored(keys.join(buckets, "key"), "candidates")
 
     # These ids grow with the corpus, so the join must not depend on their being few.
-    chosen = texts.join(members.select("id").distinct().hint("merge"), "id").mapInArrow(described(True), f"id {kind}, item bigint, rest binary")
+    chosen = texts.join(members.select("id").distinct().hint("merge"), "id").mapInArrow(tidy(described(True)), f"id {kind}, item bigint, rest binary")
     chosen = chosen.select("item", F.col("rest").alias("shingles")).dropDuplicates(["item"]).join(items.select("item", "copies", "keys"), "item")
     blocks = (
         members.select("key", "trie", "parts", "item")
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                     yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
 
     dealt = blocks.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "item")
-    links = stored(dealt.mapInArrow(compare, "item bigint, partner bigint, links bigint"), "similar-texts")
+    links = stored(dealt.mapInArrow(tidy(compare), "item bigint, partner bigint, links bigint"), "similar-texts")
 
     classes = connected_groups(links.select(F.col("item").alias("a"), F.col("partner").alias("b")))
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classlens.llm.groups import tidy
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Letters, digits and spaces up to here are classed alike by every Unicode version.
 PLAIN = re.compile(r"[^\x00-ɏ‐-‧]")
@@ -117,5 +119,5 @@ def pack_documents(
 
     chosen = docs.select(*keep, F.col(text).alias("__text"))
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    packed = chosen.mapInArrow(cut, f"{fields}, start bigint, length bigint, doc_tokens bigint, ids binary")
+    packed = chosen.mapInArrow(tidy(cut), f"{fields}, start bigint, length bigint, doc_tokens bigint, ids binary")
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classlens.llm.groups import key_groups, stored, whole_groups
+from classlens.llm.groups import key_groups, stored, tidy, whole_groups
 from classlens.llm.text_arrays import RunningHash, text_slices, words_of
 
 SEED_WORDS = 5
@@ -305,7 +305,7 @@ def with_triples(seeds: DataFrame, least: int, most: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
 
     dealt = seeds.select("doc", "place", "seed", "wanted", "end").repartition("doc").sortWithinPartitions("doc", "place")
-    return dealt.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+    return dealt.mapInArrow(tidy(run), ", ".join(f"{n} bigint" for n in names))
 
 
 def triple_links(repeated: DataFrame, spans: DataFrame) -> DataFrame:
@@ -378,7 +378,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc", "place", "run"]).filter(pa.array(useful))
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    found = stored(texts.mapInArrow(seeds, "seed bigint, doc bigint, place int, run bigint"), "seeds")
+    found = stored(texts.mapInArrow(tidy(seeds), "seed bigint, doc bigint, place int, run bigint"), "seeds")
 
     def first_holders(rows: DataFrame, key: str) -> DataFrame:
         firsts = rows.groupBy(key).agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last"))
@@ -405,7 +405,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     def chain(links: DataFrame) -> DataFrame:
         dealt = links.repartition("doc").sortWithinPartitions("doc", "source", "place", "source_place")
-        return dealt.mapInArrow(chained, schema)
+        return dealt.mapInArrow(tidy(chained), schema)
 
     by_seed = stored(chain(repeated.where("doc <> source").select(*link, F.lit(False).alias("run"))), "seed-passages")
 
@@ -458,4 +458,4 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc
                 columns[place] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
-    return joined.where("__spans is null").select(docs.columns).unionByName(changed.select(*docs.columns, "__spans").mapInArrow(cut, docs.schema))
+    return joined.where("__spans is null").select(docs.columns).unionByName(changed.select(*docs.columns, "__spans").mapInArrow(tidy(cut), docs.schema))

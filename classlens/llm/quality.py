@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from classlens.llm.groups import fitted_in_task
+from classlens.llm.groups import fitted_in_task, tidy
 from classlens.llm.text_arrays import mixed, text_slices, words_of
 
 FEATURE_BITS = 18
@@ -127,7 +127,7 @@ def fit_quality(examples: DataFrame, text: str = "text", label: str = "label") -
         order = np.random.default_rng(1).permutation(len(rows))
         return fitted([np.frombuffer(rows[i][0], "<i4").astype(np.int64) for i in order], np.array([rows[i][1] for i in order], dtype=np.int64))
 
-    model = fitted_in_task(chosen.mapInArrow(features, "label int, features binary"), fit)
+    model = fitted_in_task(chosen.mapInArrow(tidy(features), "label int, features binary"), fit)
     return model or fitted([], np.empty(0, np.int64))
 
 
@@ -152,4 +152,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
                 scores = model.scores(*text_features(data, offsets), part.num_rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(tidy(run), schema)

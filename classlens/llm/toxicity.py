@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from classlens.llm.groups import fitted_in_task
+from classlens.llm.groups import fitted_in_task, tidy
 from classlens.llm.text_arrays import mixed, text_slices, words_of
 
 #: Telling terms in the index, at most.
@@ -152,7 +152,7 @@ def fit_toxicity(examples: DataFrame, text: str = "text", label: str = "label",
         found = [np.frombuffer(t, np.uint64) for t in examples["terms"].to_pylist()]
         return ExampleIndex(found, examples["label"].to_numpy().astype(np.int64), examples["id"].fill_null(-1).to_numpy())
 
-    index = fitted_in_task(chosen.where("label in (0, 1)").mapInArrow(terms, "label int, id bigint, terms binary"), fit)
+    index = fitted_in_task(chosen.where("label in (0, 1)").mapInArrow(tidy(terms), "label int, id bigint, terms binary"), fit)
     return index or ExampleIndex([], np.empty(0, np.int64), np.empty(0, np.int64))
 
 
@@ -173,4 +173,4 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
                 columns = [*part.columns, pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "score", "evidence"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(tidy(run), schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classlens.llm.groups import stored
+from classlens.llm.groups import stored, tidy
 from classlens.llm.text_arrays import SLICE_BYTES
 
 #: A component c of a vector becomes the whole number floor(SCALE * c) + SHIFT.
@@ -119,7 +119,7 @@ def summed(vectors: DataFrame, dimensions: int, centre: list[int] | None) -> np.
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.int64 if centre is None else float))], names=["cell", "value"])
 
     kind = "decimal(38,0)" if centre is None else "double"
-    cells = vectors.select("vector").mapInArrow(run, f"cell bigint, value {'bigint' if centre is None else 'double'}")
+    cells = vectors.select("vector").mapInArrow(tidy(run), f"cell bigint, value {'bigint' if centre is None else 'double'}")
     found = cells.groupBy("cell").agg(F.sum(F.col("value").cast(kind)).alias("value")).orderBy("cell").collect()
     return np.array([int(r["value"]) if centre is None else r["value"] for r in found], object if centre is None else np.longdouble)
 
@@ -181,7 +181,7 @@ def whitened_vectors(vectors: DataFrame, components: int = COMPONENTS, id_column
                 coordinates = pa.array(list(((x - whole) - part) @ scaled), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[here.start : here.stop], deviation, coordinates], names=["id", "deviation", "whitened"])
 
-    found = stored(rows.mapInArrow(project, f"id {kind}, deviation decimal(38,0), whitened array<double>"), "whitened-vectors")
+    found = stored(rows.mapInArrow(tidy(project), f"id {kind}, deviation decimal(38,0), whitened array<double>"), "whitened-vectors")
     k = len(model.variances)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     at = lambda i: F.element_at("whitened", i + 1)

@@ -219,6 +219,24 @@ def test_thinned_seeds_and_stretches():
     assert np.flatnonzero(inside).tolist() == [2, 3, 4, 20, 21]
 
 
+def test_freed_memory_goes_back_after_a_task():
+    pinned = []
+
+    def run(batches):
+        held = [b"x" * (50_000 + i) for i in range(4000)]
+        pinned.append(b"y" * 50_000)
+        yield len(held)
+
+    def resident():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    task = groups.tidy(run)(iter([]))
+    assert next(task) == 4000
+    most = resident()
+    assert list(task) == [] and resident() < most - 150
+
+
 def test_fingerprints_and_close_pairs(spark):
     texts = [letters(random.Random(5), 300)] * 2
     texts += [texts[0].rsplit(" ", 20)[0], letters(random.Random(6), 300)]
