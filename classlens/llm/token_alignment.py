@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classlens.llm.groups import stored
+from classlens.llm.groups import stored, tidy
 from classlens.llm.packing import PLAIN, SPLIT
 from classlens.llm.text_arrays import text_slices
 
@@ -138,6 +138,54 @@ def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, gr
     return data[data != 0], ends
 
 
+@dataclass
+class AlignedTexts:
+    """How the tokens of some texts align: counts and a digest for each text; the pairs of ids linked, how many texts hold each, and the pair of each link."""
+
+    tokens: np.ndarray
+    groups: np.ndarray
+    links: np.ndarray
+    digests: list[str]
+    pairs: np.ndarray
+    holders: np.ndarray
+    codes: np.ndarray
+
+
+def aligned_texts(a: Vocabulary, b: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> AlignedTexts:
+    """The texts that lie in ``data`` at ``offsets``, aligned all at once."""
+    n = len(offsets) - 1
+    ids_a, ids_b, tokens = [], [], np.zeros((2, n), np.int64)
+    for i in range(n):
+        whole = data[offsets[i] : offsets[i + 1]].tobytes()
+        if not whole:
+            continue
+        found_a, found_b = a.encode(" " + whole.decode()), b.encode(whole.decode())
+        if a.text(found_a) == b.text(found_b) == b" " + whole:
+            ids_a.append(np.array(found_a, np.int64))
+            ids_b.append(np.array(found_b, np.int64))
+            tokens[:, i] = len(found_a), len(found_b)
+    digests, none = [""] * n, np.zeros(n, np.int64)
+    if not ids_a:
+        return AlignedTexts(tokens, none, none, digests, none[:0], none[:0], none[:0])
+    all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
+    ends_a, ends_b = np.cumsum(a.lengths[all_a]), np.cumsum(b.lengths[all_b])
+    group_a, group_b = group_ends(ends_a, ends_b)
+    row_a = np.repeat(np.arange(n), tokens[0])
+    row_of_group = np.zeros(group_b[-1] + 1, np.int64)
+    row_of_group[group_a] = row_a
+    groups = np.bincount(row_of_group, minlength=n)
+    left, right = overlaps(ends_a, ends_b)
+    links = np.bincount(row_a[left], minlength=n)
+    pairs, codes = np.unique(all_a[left] * len(b.tokens) + all_b[right], return_inverse=True)
+    holders = np.bincount(np.unique(row_a[left] * len(pairs) + codes) % len(pairs), minlength=len(pairs))
+    signs, ends = written_groups(all_a, all_b, group_a, group_b)
+    start = 0
+    for i, end in zip(np.flatnonzero(groups), ends[np.cumsum(groups[groups > 0]) - 1]):
+        digests[i] = hashlib.sha256(signs[start : end - 1]).hexdigest()
+        start = end
+    return AlignedTexts(tokens, groups, links, digests, pairs, holders, codes.astype("<i4"))
+
+
 def align_tokens(
     docs: DataFrame, byte_tokenizer: str, piece_model: str, ranks: str | None = None, keep: tuple[str, ...] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
@@ -166,40 +214,17 @@ def align_tokens(
         a, b = byte_level(byte_tokenizer, ranks), pieces(piece_model)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "__text", BLOCK_BYTES):
+            for part, _, _ in text_slices(batch, "__text", BLOCK_BYTES):
                 n = part.num_rows
-                ids_a, ids_b, tokens = [], [], np.zeros((2, n), np.int64)
-                for i in range(n):
-                    whole = data[offsets[i] : offsets[i + 1]].tobytes()
-                    if not whole:
-                        continue
-                    found_a, found_b = a.encode(" " + whole.decode()), b.encode(whole.decode())
-                    if a.text(found_a) == b.text(found_b) == b" " + whole:
-                        ids_a.append(np.array(found_a, np.int64))
-                        ids_b.append(np.array(found_b, np.int64))
-                        tokens[:, i] = len(found_a), len(found_b)
-                groups, links, digests = np.zeros(n, np.int64), np.zeros(n, np.int64), [""] * n
-                codes, pairs, holders = np.empty(0, "<i4"), np.empty(0, np.int64), np.empty(0, np.int64)
-                if ids_a:
-                    all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
-                    ends_a, ends_b = np.cumsum(a.lengths[all_a]), np.cumsum(b.lengths[all_b])
-                    group_a, group_b = group_ends(ends_a, ends_b)
-                    row_a = np.repeat(np.arange(n), tokens[0])
-                    row_of_group = np.zeros(group_b[-1] + 1, np.int64)
-                    row_of_group[group_a] = row_a
-                    groups = np.bincount(row_of_group, minlength=n)
-                    left, right = overlaps(ends_a, ends_b)
-                    links = np.bincount(row_a[left], minlength=n)
-                    pairs, codes = np.unique(all_a[left] * len(b.tokens) + all_b[right], return_inverse=True)
-                    holders = np.bincount(np.unique(row_a[left] * len(pairs) + codes) % len(pairs), minlength=len(pairs))
-                    signs, ends = written_groups(all_a, all_b, group_a, group_b)
-                    start = 0
-                    for i, end in zip(np.flatnonzero(groups), ends[np.cumsum(groups[groups > 0]) - 1]):
-                        digests[i] = hashlib.sha256(signs[start : end - 1]).hexdigest()
-                        start = end
-                bounds = np.cumsum(links)
-                codes = codes.astype("<i4")
-                held = [codes[end - size : end].tobytes() for end, size in zip(bounds, links)]
+                found = [aligned_texts(a, b, data, offsets) for _, data, offsets in text_slices(part, "__text")]
+                tokens, groups, links = (np.concatenate([getattr(f, c) for f in found], -1) for c in ("tokens", "groups", "links"))
+                digests = [digest for f in found for digest in f.digests]
+                pairs, places = np.unique(np.concatenate([f.pairs for f in found]), return_inverse=True)
+                holders = np.bincount(places, np.concatenate([f.holders for f in found]), len(pairs)).astype(np.int64)
+                held = []
+                for f, place in zip(found, np.split(places.astype("<i4"), np.cumsum([len(f.pairs) for f in found])[:-1])):
+                    codes = place[f.codes]
+                    held += [codes[end - size : end].tobytes() for end, size in zip(np.cumsum(f.links), f.links)]
                 # The block's own row, with its pairs, comes after the rows of its documents.
                 rows = [part.column(i).take(pa.array([*range(n), None], pa.int64())) for i in range(len(keep))]
                 rows += [pa.array([*x, None], pa.int64()) for x in (tokens[0].tolist(), tokens[1].tolist(), groups.tolist(), links.tolist())]
@@ -211,7 +236,7 @@ def align_tokens(
     names = [*keep, "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "codes", "block", "pairs", "holders"]
     texts = docs.select(*keep, F.col(text).alias("__text"))
     schema = f"{fields}, {counts}, groups_sha256 string, codes binary, block bigint, pairs array<bigint>, holders array<bigint>"
-    aligned = stored(texts.mapInArrow(align, schema), "aligned-tokens")
+    aligned = stored(texts.mapInArrow(tidy(align), schema), "aligned-tokens")
 
     held = aligned.where("pairs is not null").select("block", F.explode(F.arrays_zip("pairs", "holders")).alias("held")).select("block", "held.*")
     usual = stored(held.groupBy(F.col("pairs").alias("pair")).agg(F.sum("holders").alias("count")), "token-pairs")

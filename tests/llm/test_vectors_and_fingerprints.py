@@ -130,6 +130,22 @@ def test_whitening_without_variance(spark):
     assert {r["component"] for r in huge.collect()} == {1}
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_long_texts_are_aligned_in_parts_and_counted_together():
+    """The texts of a part take memory at one time; their pairs count for all texts."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    a, b = token_alignment.byte_level(files[0]), token_alignment.pieces(files[1])
+    texts = [b"some words 12, ", b"", b"other words"]
+    whole = token_alignment.aligned_texts(a, b, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    parts = [token_alignment.aligned_texts(a, b, np.frombuffer(t, np.uint8), np.array([0, len(t)])) for t in texts]
+    assert whole.digests == [d for p in parts for d in p.digests] and whole.links.tolist() == [n for p in parts for n in p.links]
+    counts = collections.Counter()
+    for p in parts:
+        counts.update(dict(zip(p.pairs.tolist(), p.holders.tolist())))
+    assert counts == dict(zip(whole.pairs.tolist(), whole.holders.tolist()))
+    assert whole.pairs[whole.codes].tolist() == [x for p in parts for x in p.pairs[p.codes]]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_token_alignment_matches_brute_force(spark):
     files = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken")]
