@@ -245,6 +245,21 @@ def passages_of_document(source: np.ndarray, own: np.ndarray, other: np.ndarray,
                 seen[first:end] = True
 
 
+def uncovered_runs(place: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which runs of ``RUN_WORDS`` words, given by their first word, no passage covers, alone or with those that it touches.
+
+    A passage ends with its last picked seed, so it can end a little before the last run in it.
+    """
+    stretches: list[list[int]] = []
+    for first, end in sorted(spans):
+        if stretches and first <= stretches[-1][1]:
+            stretches[-1][1] = max(stretches[-1][1], end)
+        else:
+            stretches.append([first, end])
+    firsts, ends = np.array([[-1, -1], *stretches], np.int64).T
+    return place + RUN_WORDS >= ends[np.searchsorted(firsts, place, "right") - 1] + WINDOW
+
+
 def seed_triples(doc: np.ndarray, place: np.ndarray, wanted: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Indexes of all three seeds in a row, neighbours or not, of which the outer two start ``least`` to ``most`` words apart and one at least is wanted.
 
@@ -327,7 +342,9 @@ def triple_links(repeated: DataFrame, spans: DataFrame) -> DataFrame:
     of_keys = F.array(*[F.struct(F.col(c).alias("seed"), (F.col("wanted").bitwiseAND(1 << i) > 0).alias("wanted")) for i, c in enumerate(key)])
     seeds = keys.select(F.explode(of_keys).alias("of")).groupBy("of.seed").agg(F.max("of.wanted").alias("wanted"))
     least, most = TRIPLE_STEPS[0] - TRIPLE_SLACK, TRIPLE_STEPS[1] + TRIPLE_SLACK
-    everywhere = with_triples(repeated.join(seeds, "seed").withColumn("end", F.lit(None).cast("int")), least, most).join(keys, key, "left_semi")
+    everywhere = with_triples(repeated.join(seeds, "seed").withColumn("end", F.lit(None).cast("int")), least, most)
+    # No steps that ``fits`` accepts lose more words than this.
+    everywhere = everywhere.where((lost <= TRIPLE_SLACK) & (lost <= allowed / LEAST_ALIGNED + 1e-6)).join(keys, key, "left_semi")
     firsts = everywhere.groupBy(*key, "step", "next_step").agg(F.min(F.struct("doc", "place")).alias("at"))
     holders = firsts.groupBy(key).agg(F.collect_list(F.struct("at.doc", "at.place", "step", "next_step")).alias("holders"))
 
@@ -378,43 +395,52 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc", "place", "run"]).filter(pa.array(useful))
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    found = stored(texts.mapInArrow(tidy(seeds), "seed bigint, doc bigint, place int, run bigint"), "seeds")
-
-    def first_holders(rows: DataFrame, key: str) -> DataFrame:
-        firsts = rows.groupBy(key).agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last"))
-        firsts = firsts.where("source.doc < last").select(key, F.col("source.doc").alias("source"), F.col("source.place").alias("source_place"))
-        return stored(firsts, f"repeated-{key}s")
-
+    found = texts.mapInArrow(tidy(seeds), "seed bigint, doc bigint, place int, run bigint").repartition("seed")
+
+    # Equal runs start with equal seeds, so one shuffle brings together the holders of a seed and those of its runs.
+    first, with_run = F.min(F.struct("doc", "place")), Window.partitionBy("seed", "run")
+    repeated = found.select("*", first.over(Window.partitionBy("seed")).alias("first"), F.max("doc").over(Window.partitionBy("seed")).alias("last"))
+    repeated = repeated.where("first.doc < last").withColumn("of_run", F.when(F.col("run").isNotNull(), first.over(with_run)))
+    repeated = repeated.withColumn("of_run", F.when(F.col("of_run.doc") != F.col("doc"), F.col("of_run")))
+    of_run = [F.col("of_run.doc").alias("run_source"), F.col("of_run.place").alias("run_source_place")]
+    repeated = stored(repeated.select("seed", "doc", "place", F.col("first.doc").alias("source"), F.col("first.place").alias("source_place"), *of_run), "shared-seeds")
     link = ["doc", "source", "place", "source_place"]
-    repeated = stored(found.join(first_holders(found, "seed"), "seed"), "shared-seeds")
-    runs = repeated.select("run", "doc", "place").where("run is not null")
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if n == "aligned" else pa.int64()) for n, c in zip(names, zip(*rows))], names=names)
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for group in key_groups(batches, ["doc"]):
             doc, links = group["doc"][0].as_py(), [group[c].to_numpy() for c in ("source", "place", "source_place", "run")]
-            rows += [(doc, a, b, source, c, d, share) for source, a, b, c, d, share in passages_of_document(*links)]
+            passages = [(doc, a, b, source, c, d, share) for source, a, b, c, d, share in passages_of_document(*links)]
+            rows += passages
+            runs = group.filter(pc.is_valid(group["run_source"]))
+            if runs.num_rows:
+                runs = runs.filter(pa.array(uncovered_runs(runs["place"].to_numpy(), [p[1:3] for p in passages])))
+                rows += [(doc, a, None, source, c, None, None) for a, source, c in zip(*(runs[c].to_pylist() for c in ("place", "run_source", "run_source_place")))]
             if len(rows) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                yield batch_of(rows)
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+            yield batch_of(rows)
 
     names = [id_column, "first_word", "end_word", "source_id", "source_first_word", "source_end_word", "aligned"]
     schema = ", ".join(f"`{n}` {'double' if n == 'aligned' else 'bigint'}" for n in names)
 
     def chain(links: DataFrame) -> DataFrame:
+        """The passages along the links; and, without an end, the runs with a source of their own (``run_source``) that no passage covers."""
+        for column in {"run_source", "run_source_place"} - {*links.columns}:
+            links = links.withColumn(column, F.lit(None).cast("long"))
         dealt = links.repartition("doc").sortWithinPartitions("doc", "source", "place", "source_place")
         return dealt.mapInArrow(tidy(chained), schema)
 
-    by_seed = stored(chain(repeated.where("doc <> source").select(*link, F.lit(False).alias("run"))), "seed-passages")
+    linked = repeated.where("doc <> source").select(*link, F.lit(False).alias("run"), "run_source", "run_source_place")
+    by_seed = stored(chain(linked), "seed-passages")
 
-    # Only runs that these passages don't cover, each alone or together, need a look at the seeds of their own source.
-    # A passage ends with its last picked seed, so it can end a little before the last run in it.
-    spans = joined_spans(by_seed.select(F.col(id_column).alias("doc"), "first_word", "end_word"), "doc")
-    covered = (runs["doc"] == spans["doc"]) & (spans["first_word"] <= runs["place"]) & (runs["place"] + RUN_WORDS < spans["end_word"] + WINDOW)
-    holders = first_holders(runs, "run")
-    missed = stored(runs.join(spans, covered, "left_anti").join(holders, "run").where("doc <> source").select(link), "missed-runs")
+    # Only runs that these passages don't cover need a look at the seeds of their own source.
+    missed = by_seed.where("end_word is null").select(F.col(id_column).alias("doc"), F.col("source_id").alias("source"), F.col("first_word").cast("int").alias("place"), F.col("source_first_word").cast("int").alias("source_place"))
+    by_seed = by_seed.where("end_word is not null")
     pairs = missed.select("doc", "source").distinct()
     places = repeated.join(pairs.select(F.col("source").alias("doc")).distinct(), "doc").groupBy(F.col("doc").alias("source"), "seed").agg(F.min("place").alias("source_place"))
     hidden = pairs.join(repeated.select("doc", "seed", "place"), "doc").join(places, ["source", "seed"]).select(*link, F.lit(False).alias("run"))

@@ -202,6 +202,30 @@ def test_edited_passage_is_found_though_earlier_texts_hold_its_pieces(spark):
     assert len(set(left_of_copy(spark, *pieces, whole, copy)) & set(passage)) <= 22
 
 
+def test_only_shared_seeds_are_written(spark, monkeypatch):
+    """Most words of a corpus are in one document only; the search keeps nothing of them on disk."""
+    rng, rows = random.Random(14), []
+
+    def stored(df, name):
+        written = groups.stored(df, name)
+        rows.append(written.count())
+        return written
+
+    monkeypatch.setattr(passages, "stored", stored)
+    docs = spark.createDataFrame([(i, letters(rng, 300)) for i in range(20)], "doc_id long, text string")
+    assert passages.repeated_passages(docs).count() == 0 and sum(rows) == 0
+
+
+def test_uncovered_runs_match_brute_force():
+    rng = np.random.default_rng(15)
+    for n in (0, 1, 6):
+        spans = [(int(a), int(a + size)) for a, size in zip(rng.integers(0, 400, n), rng.integers(30, 120, n))]
+        joined = {i for a, b in spans for i in range(a, b + 1)}
+        place = np.arange(500)
+        exact = [not all(i in joined for i in range(p, p + passages.RUN_WORDS - passages.WINDOW + 2)) for p in place]
+        assert passages.uncovered_runs(place, spans).tolist() == exact
+
+
 def test_seed_triples_match_brute_force():
     rng = np.random.default_rng(13)
     doc, place = np.repeat([3, 5, 9], 40), np.concatenate([np.sort(rng.choice(150, 40)) for _ in range(3)])
