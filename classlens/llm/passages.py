@@ -463,13 +463,15 @@ def joined_spans(spans: DataFrame, key: str) -> DataFrame:
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the given passages cut out of their texts; the other columns and all rows stay."""
     spans = passages.groupBy(id_column).agg(F.sort_array(F.collect_set(F.struct("first_word", "end_word"))).alias("__spans"))
-    joined = docs.join(spans, id_column, "left")
-    changed = joined.where("__spans is not null")
+    joined = docs.join(spans, id_column, "left").select(*docs.columns, "__spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index(text)
-            for part, data, offsets in text_slices(batch, text):
+            untouched = pc.is_null(batch["__spans"])
+            yield pa.RecordBatch.from_arrays(batch.filter(untouched).columns[:-1], names=batch.schema.names[:-1])
+            changed = batch.filter(pc.invert(untouched))
+            for part, data, offsets in text_slices(changed, text) if changed.num_rows else ():
                 words = words_of(data, offsets)
                 begins = np.searchsorted(words.text, np.arange(len(offsets)))
                 texts = []
@@ -484,4 +486,5 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc
                 columns[place] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
-    return joined.where("__spans is null").select(docs.columns).unionByName(changed.select(*docs.columns, "__spans").mapInArrow(tidy(cut), docs.schema))
+    # All rows take this way: a branch of their own for those without passages would shuffle every text twice.
+    return joined.mapInArrow(tidy(cut), docs.schema)

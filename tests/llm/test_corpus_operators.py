@@ -158,6 +158,22 @@ def test_edited_passage_is_found_and_cut(spark):
     assert all(85 <= len(left[i].split()) <= 102 for i in (1, 2))
 
 
+def test_cutting_passages_shuffles_each_text_once(spark, tmp_path, capsys):
+    rows = [(0, "a b c d", "x"), (1, "a b c d", None), (1, "e f g", "y"), (2, None, "z"), (None, "no id", "z")]
+    spark.createDataFrame(rows, "doc_id long, text string, other string").write.parquet(str(tmp_path / "docs"))
+    found = spark.createDataFrame([(1, 1, 3)], "doc_id long, first_word long, end_word long")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for passages too many to broadcast
+    try:
+        cut = passages.without_passages(spark.read.parquet(str(tmp_path / "docs")), found)
+        cut.explain()
+        assert capsys.readouterr().out.count("FileScan parquet") == 1
+        left = [(0, "a b c d", "x"), (1, "a  d", None), (1, "e ", "y"), (2, None, "z"), (None, "no id", "z")]
+        assert sorted(map(tuple, cut.collect()), key=str) == sorted(left, key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def left_of_copy(spark, *texts):
     """The words of the last text that stay when passages of the earlier ones are cut."""
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
